@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the
+input tables registered as views under their names. Tests compare the jobs
+with these statements."""
+
+REFERENCE_SQL: dict[str, str] = {}
