@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from meterlake import schemas as S
 from meterlake.plans import inputs
-from meterlake.plans.warehouse import HourlyLoader, hourly_load_ids, load_id_for_hour
+from meterlake.plans.warehouse import HourlyLoader
 from meterlake.session import run_dir
 from meterlake.sources import landing
-from meterlake.sources.tables import Warehouse
+from meterlake.sources.tables import EXTRA_TABLES, Warehouse
 
 UTC = dt.timezone.utc
 # Load instant stamped on the bronze zone rows by the jobs below.
@@ -42,7 +42,6 @@ def load_all(spark: SparkSession, data_dir: str, through: str = "monthly") -> Wa
     loader = HourlyLoader(wh)
     loader.refresh(
         inputs.landed(spark, data_dir),
-        hourly_load_ids(),
         zones=inputs.zones(spark, data_dir),
         zones_at=ZONES_LOADED_AT,
         through=through,
@@ -78,7 +77,7 @@ def rejected_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows that never reach silver, from the quarantine table that the
     bronze load writes beside bronze."""
     wh = load_all(spark, data_dir, through="bronze")
-    return wh.read("bronze", "rejected_trips")
+    return wh.read("bronze", "rejected_trips").select(*S.columns_of(EXTRA_TABLES["bronze"]["rejected_trips"]))
 
 
 def silver_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,15 +170,13 @@ def backfill(
 ) -> None:
     """Run the hourly load over the hours of [start, end] that have trip
     files, strictly in order, ``hours_per_load`` consecutive such hours per
-    load (1: one load per hour). Each hour is written to its own bronze
-    partition, so rerunning the range rewrites the same rows."""
+    load (1: one load per hour). Each landed file is stored once, so rerunning the range rewrites the same rows."""
     raw = inputs.landed(spark, data_dir)
     hours = hours_with_files(inputs.listing(spark, data_dir), start, end)
     for i in range(0, len(hours), hours_per_load):
         group = hours[i : i + hours_per_load]
         batch = raw.filter(F.col(S.ARRIVAL_HOUR).isin(*group))
-        load_id = load_id_for_hour(group[0]) if len(group) == 1 else hourly_load_ids()
-        loader.refresh(batch, load_id, through=through, quarantine=False)
+        loader.refresh(batch, through=through, quarantine=False)
 
 
 def arrival_hour_replay(
@@ -204,7 +201,7 @@ def replay_hour(loader: HourlyLoader, spark: SparkSession, data_dir: str, hour:
     if not hours_with_files(inputs.listing(spark, data_dir), hour, hour):
         return
     raw = inputs.landed(spark, data_dir).filter(F.col(S.ARRIVAL_HOUR) == F.lit(hour))
-    loader.refresh(raw, load_id_for_hour(hour))
+    loader.refresh(raw)
 
 
 def hourly_refresh_all(
@@ -219,12 +216,12 @@ def hourly_refresh_all(
     raw = inputs.landed(spark, data_dir)
     zones = inputs.zones(spark, data_dir)
     earlier = raw.filter(F.col(S.ARRIVAL_HOUR) < F.lit(hour))
-    loader.refresh(earlier, hourly_load_ids(), zones=zones, zones_at=hour)
+    loader.refresh(earlier, zones=zones, zones_at=hour)
     files = landing.hourly_file_manifest(inputs.listing(spark, data_dir), hour).select(
         F.col("object_path").alias(S.SOURCE_FILE)
     )
     batch = raw.filter(F.col(S.ARRIVAL_HOUR) == F.lit(hour)).join(files, [S.SOURCE_FILE], "left_semi")
-    loader.refresh(batch, load_id_for_hour(hour), zones=zones, zones_at=hour)
+    loader.refresh(batch, zones=zones, zones_at=hour)
     return table_counts(wh)
 
 

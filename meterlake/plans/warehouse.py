@@ -25,16 +25,6 @@ DAILY_KEYS = ["date_key", "full_date", "location_key", "location_role"]
 MONTHLY_KEYS = ["year", "month", "location_key", "location_role"]
 
 
-def load_id_for_hour(hour: dt.datetime) -> str:
-    """Name of the bronze partition holding one arrival hour's rows."""
-    return hour.strftime("h%Y%m%d%H")
-
-
-def hourly_load_ids() -> Column:
-    """Per row, the bronze partition of its arrival hour (as load_id_for_hour)."""
-    return F.concat(F.lit("h"), F.date_format(F.col(S.ARRIVAL_HOUR), "yyyyMMddHH"))
-
-
 def _latest_wins(scope: DataFrame, src: DataFrame, key: str) -> DataFrame:
     """Merge stored and incoming versions: the later stamp wins; on an equal
     stamp the incoming row wins, as it was chosen among every row of that
@@ -61,20 +51,17 @@ class HourlyLoader:
         """Replace the bronze zone table with the file's rows, stamped ``at``."""
         self.wh.overwrite("bronze", "taxi_zone_lookup", layers.bronze_zones(zones, at))
 
-    def load_bronze_trips(self, raw: DataFrame, load_id: str | Column, at=None,
-                          quarantine: bool = True) -> None:
-        """Append one load's valid rows to bronze (once per load id), and its
-        rejected rows to the quarantine beside it."""
-        rows = layers.bronze_trips(raw, at, keep=(S.ARRIVAL_HOUR,))
-        self.wh.replace_load("bronze", "green_tripdata", rows, load_id)
-        if not quarantine:
-            return
-        rejected = audit.rejected_trip_rows(raw)
-        if not isinstance(load_id, str):
-            rejected = rejected.withColumn("_load", load_id)
-            self.wh.replace_load("bronze", "rejected_trips", rejected, F.col("_load"))
-        else:
-            self.wh.replace_load("bronze", "rejected_trips", rejected, load_id)
+    def load_bronze_trips(self, raw: DataFrame, at=None, quarantine: bool = True) -> None:
+        """Append a batch's valid rows to bronze, each landed file once, and
+        its rejected rows to the quarantine beside it."""
+        stamp = F.lit(at).cast("timestamp") if at is not None else F.col(S.ARRIVAL_HOUR)
+        rows = layers.bronze_trips(raw, at, keep=(S.SOURCE_FILE,))
+        self.wh.append_files(
+            "bronze", "green_tripdata", rows.withColumn("ingestion_date", F.to_date("ingestion_ts"))
+        )
+        if quarantine:
+            rejected = audit.rejected_trip_rows(raw).withColumn("ingestion_date", F.to_date(stamp))
+            self.wh.append_files("bronze", "rejected_trips", rejected)
 
     # -- silver -------------------------------------------------------------
 
@@ -88,7 +75,9 @@ class HourlyLoader:
         silver = self.wh.read("silver", "green_tripdata")
         mark = incremental.high_water_mark_value(silver, "ingestion_ts", S.EPOCH_STAMP)
         if bronze is None:
-            bronze = self.wh.read("bronze", "green_tripdata")
+            stored = self.wh.read("bronze", "green_tripdata", with_storage_columns=True)
+            # The date partition column prunes partitions older than the mark.
+            bronze = stored.filter(F.col("ingestion_date") >= F.to_date(F.lit(mark)))
         fresh = incremental.since_watermark(bronze, "ingestion_ts", mark)
         return layers.silver_trips(fresh)
 
@@ -167,7 +156,6 @@ class HourlyLoader:
     def refresh(
         self,
         raw: DataFrame,
-        load_id: str | Column,
         zones: DataFrame | None = None,
         zones_at: dt.datetime | None = None,
         at=None,
@@ -177,15 +165,15 @@ class HourlyLoader:
         """Carry one batch through all ten tables in dependency order, or up
         to and including the step ``through``."""
         try:
-            self._refresh(raw, load_id, zones, zones_at, at, through, quarantine)
+            self._refresh(raw, zones, zones_at, at, through, quarantine)
         finally:
             self.wh.release_staging()
 
-    def _refresh(self, raw, load_id, zones, zones_at, at, through, quarantine) -> None:
+    def _refresh(self, raw, zones, zones_at, at, through, quarantine) -> None:
         last = self.STEPS.index(through)
         if zones is not None:
             self.load_bronze_zones(zones, zones_at or dt.datetime.now(dt.timezone.utc))
-        self.load_bronze_trips(raw, load_id, at, quarantine)
+        self.load_bronze_trips(raw, at, quarantine)
         if last >= 1 and zones is not None:
             self.load_silver_zones()
         if last < 2:
@@ -202,8 +190,8 @@ class HourlyLoader:
         if last >= 6:
             self.load_monthly(changed_daily)
 
-    def load_bronze_and_silver(self, raw: DataFrame, load_id: str, at=None) -> None:
-        self.load_bronze_trips(raw, load_id, at)
+    def load_bronze_and_silver(self, raw: DataFrame, at=None) -> None:
+        self.load_bronze_trips(raw, at)
         self.load_silver_trips()
 
 

@@ -12,6 +12,7 @@ table format.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,11 +25,15 @@ from meterlake.sources.landing import path_exists
 # Partition column of each partitioned table, and the columns rows are
 # ordered by inside a partition so Parquet row-group statistics prune them.
 PARTITIONING: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {
-    ("bronze", "green_tripdata"): ("load_id", ()),
+    ("bronze", "green_tripdata"): ("ingestion_date", ()),
+    ("bronze", "rejected_trips"): ("ingestion_date", ()),
     ("silver", "green_tripdata"): ("ingestion_date", ("pickup_location_id", "dropoff_location_id")),
     ("gold", "fact_trips"): ("ingestion_date", ("pickup_location_key", "dropoff_location_key")),
 }
 
+# Tables loaded per landed file: a reload of a file replaces its rows.
+FILE_KEYED = ("green_tripdata", "rejected_trips")
+
 # Side tables kept beside the declared ones.
 EXTRA_TABLES: dict[str, dict[str, str]] = {
     "bronze": {
@@ -36,7 +41,7 @@ EXTRA_TABLES: dict[str, dict[str, str]] = {
             "source_file STRING, arrival_hour TIMESTAMP, VendorID BIGINT, "
             "lpep_pickup_datetime TIMESTAMP_NTZ, lpep_dropoff_datetime TIMESTAMP_NTZ, "
             "PULocationID BIGINT, DOLocationID BIGINT, payment_type DOUBLE, "
-            "total_amount DOUBLE, reason STRING, load_id STRING"
+            "total_amount DOUBLE, reason STRING"
         ),
     },
 }
@@ -96,10 +101,15 @@ class Warehouse:
         return EXTRA_TABLES[layer][table]
 
     def storage_schema(self, layer: str, table: str) -> T.StructType:
+        """Declared columns plus the storage-only ones: the landed file of each
+        bronze row (for lineage and idempotent reloads) and partition columns."""
         schema = S.schema_of(self.ddl(layer, table))
+        names = schema.fieldNames()
+        if layer == "bronze" and table in FILE_KEYED and S.SOURCE_FILE not in names:
+            schema = schema.add(S.SOURCE_FILE, T.StringType())
         part = PARTITIONING.get((layer, table))
         if part and part[0] not in schema.fieldNames():
-            schema = schema.add(part[0], T.StringType())
+            schema = schema.add(part[0], T.DateType())
         return schema
 
     def exists(self, layer: str, table: str) -> bool:
@@ -118,16 +128,22 @@ class Warehouse:
     def create_layer_tables(self) -> DataFrame:
         """Create every declared table: bronze is replaced by an empty table,
         the others are created only if absent. Returns what was done."""
-        rows = []
         tables = [(layer, t) for layer, ts in S.LAYER_TABLES.items() for t in ts]
         tables += [(layer, t) for layer, ts in EXTRA_TABLES.items() for t in ts]
-        for layer, table in tables:
+
+        def create(item: tuple[str, str]) -> str:
+            layer, table = item
             existed = self.exists(layer, table)
             if layer == "bronze" or not existed:
                 self._write_empty(layer, table)
-                action = "replaced" if existed else "created"
-            else:
-                action = "kept"
+                return "replaced" if existed else "created"
+            return "kept"
+
+        # The writes are independent small jobs; Spark runs them side by side.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            actions = list(pool.map(create, tables))
+        rows = []
+        for (layer, table), action in zip(tables, actions):
             part = PARTITIONING.get((layer, table))
             rows.append(
                 (
@@ -173,19 +189,31 @@ class Warehouse:
             w = w.partitionBy(part[0])
         w.parquet(self.path(layer, table))
 
-    def replace_load(self, layer: str, table: str, df: DataFrame, load_id: str | Column) -> None:
-        """Write a load's rows under the partition ``load_id`` (a name, or a
-        column naming one partition per row), replacing what an earlier run of
-        the same load wrote there; a retried or replayed load writes its rows
-        once. With a column, rows are first gathered per partition so each
-        partition gets few files."""
+    def append_files(self, layer: str, table: str, rows: DataFrame) -> None:
+        """Append a batch of rows from landed files, each file once.
+
+        Rows carry ``source_file`` and ``ingestion_date``. If none of the
+        batch's files is stored yet (the usual case) the rows are appended.
+        Otherwise (a replay, or a retry after a failure) the date partitions
+        the batch touches are rewritten without the earlier rows of those
+        files, plus the batch's rows, with dynamic partition overwrite; other
+        files' rows in those partitions stay. Either way each landed row is
+        stored once."""
         self.require(layer, table)
-        cols = [c for c in self.storage_schema(layer, table).fieldNames() if c != "load_id"]
-        if isinstance(load_id, str):
-            out = df.select(*cols, F.lit(load_id).alias("load_id"))
-        else:
-            out = df.select(*cols, load_id.alias("load_id")).repartition("load_id")
-        _dynamic(out.write.mode("overwrite")).partitionBy("load_id").parquet(self.path(layer, table))
+        cols = self.storage_schema(layer, table).fieldNames()
+        part_col = PARTITIONING[(layer, table)][0]
+        rows = rows.select(*cols)
+        current = self.read(layer, table, with_storage_columns=True)
+        files = rows.select(S.SOURCE_FILE).distinct()
+        dates = rows.select(part_col).distinct()
+        touched = current.join(dates, [part_col], "left_semi")
+        seen = touched.join(files, [S.SOURCE_FILE], "left_semi").limit(1).count() > 0
+        if not seen:
+            rows.repartition(part_col).write.mode("append").partitionBy(part_col).parquet(self.path(layer, table))
+            return
+        kept = touched.join(files, [S.SOURCE_FILE], "left_anti")
+        out = kept.unionByName(rows).repartition(part_col)
+        _dynamic(out.write.mode("overwrite")).partitionBy(part_col).parquet(self.path(layer, table))
 
     # -- staging ------------------------------------------------------------
 
@@ -235,12 +263,11 @@ class Warehouse:
         The affected partitions are those of the incoming rows plus those
         holding an older version of an incoming key (an update can move a row
         to another partition). ``merged(scope, src)`` gives their new content.
-        It is computed once into a staging table partitioned by (partition,
-        kind): 'row' folders hold the new rows, and one 'marker' row per
-        affected partition records that it was affected. Listing the staging
-        folders then tells, without another job, which affected partitions end
-        up empty. The rows are written with dynamic partition overwrite; an
-        emptied partition is overwritten with no rows.
+        It is computed once into a staging table, with one 'marker' row per
+        affected partition besides the new rows, so a small aggregate over the
+        staged rows tells which affected partitions end up empty. The rows are
+        written with dynamic partition overwrite; an emptied partition is
+        overwritten with no rows.
         """
         part_col, cluster = PARTITIONING[(layer, table)]
         target = self.read(layer, table)
@@ -253,18 +280,16 @@ class Warehouse:
             F.col(part_col),
             F.lit("marker").alias("_kind"),
         ).select(*target.columns, "_kind")
-        staged = self.stage(
-            new.unionByName(markers).repartition(F.col(part_col)).sortWithinPartitions(part_col, *cluster),
-            partition_by=[part_col, "_kind"],
-        )
-        staged_path = self._staged[-1]
-        parts = _partition_values(self.spark, staged_path, part_col)
+        staged = self.stage(new.unionByName(markers))
+        kinds = staged.groupBy(part_col).agg(F.max(F.col("_kind") == "row").alias("has_rows")).collect()
+        parts = [r[0] for r in kinds]
+        kept = [r[0] for r in kinds if r[1]]
         if not parts:
             return
-        kept = [p for p in parts if _has_folder(self.spark, f"{staged_path}/{part_col}={p}/_kind=row")]
         rows = staged.filter(F.col("_kind") == "row").drop("_kind")
         if kept:
-            _dynamic(rows.write.mode("overwrite")).partitionBy(part_col).parquet(self.path(layer, table))
+            out = rows.repartition(F.col(part_col)).sortWithinPartitions(part_col, *cluster)
+            _dynamic(out.write.mode("overwrite")).partitionBy(part_col).parquet(self.path(layer, table))
         schema = self.storage_schema(layer, table)
         data_cols = T.StructType([f for f in schema.fields if f.name != part_col])
         for value in parts:
