@@ -432,8 +432,8 @@ WHERE rn = 1"""
 
 CORRECTED_TRIPS = _with(RAW_CTE, BRONZE_CTE) + f"""SELECT trip_id, count(*) AS deliveries,
        min(ingestion_ts) AS first_ingestion_ts, max(ingestion_ts) AS last_ingestion_ts,
-       arg_min(total_amount, (ingestion_ts, total_amount IS NULL, total_amount)) AS first_total_amount,
-       arg_max(total_amount, (ingestion_ts, total_amount IS NOT NULL, total_amount)) AS final_total_amount
+       list(total_amount ORDER BY ingestion_ts, total_amount ASC NULLS LAST)[1] AS first_total_amount,
+       list(total_amount ORDER BY ingestion_ts DESC, total_amount DESC NULLS LAST)[1] AS final_total_amount
 FROM bronze WHERE {_PAID_OK}
 GROUP BY trip_id HAVING min(ingestion_ts) < max(ingestion_ts)"""
 
