@@ -25,7 +25,7 @@ DAILY_KEYS = ["date_key", "full_date", "location_key", "location_role"]
 MONTHLY_KEYS = ["year", "month", "location_key", "location_role"]
 
 
-def _latest_wins(scope: DataFrame, src: DataFrame, key: str) -> DataFrame:
+def latest_wins(scope: DataFrame, src: DataFrame, key: str) -> DataFrame:
     """Merge stored and incoming versions: the later stamp wins; on an equal
     stamp the incoming row wins, as it was chosen among every row of that
     stamp's batch read so far. So a replayed or late batch cannot undo a
@@ -86,7 +86,7 @@ class HourlyLoader:
         frame over bronze, which later steps of the batch read again)."""
         src = self.silver_source() if src is None else src
         self.wh.upsert_partitions(
-            "silver", "green_tripdata", lambda scope, s: _latest_wins(scope, s, "trip_id"), src, ["trip_id"]
+            "silver", "green_tripdata", lambda scope, s: latest_wins(scope, s, "trip_id"), src, ["trip_id"]
         )
         return src
 
