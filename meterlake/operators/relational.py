@@ -72,6 +72,9 @@ def lookup(
     alias: str,
 ) -> DataFrame:
     """Left join ``df[on]`` to ``dim[dim_key]`` adding ``dim[value]`` as ``alias``.
-    A miss gives NULL and keeps the row. ``dim`` must be unique on ``dim_key``."""
-    d = dim.select(F.col(dim_key).alias(f"_{alias}_k"), F.col(value).alias(alias))
-    return df.join(d, F.col(on) == F.col(f"_{alias}_k"), "left").drop(f"_{alias}_k")
+    A miss gives NULL and keeps the row. ``dim`` must be unique on ``dim_key``.
+    Columns are renamed after the join, so several lookups into the same
+    dimension share one broadcast of it."""
+    d = dim.select(dim_key, value).alias(alias)
+    joined = df.alias("_row").join(d, F.col(f"_row.{on}") == F.col(f"{alias}.{dim_key}"), "left")
+    return joined.select("_row.*", F.col(f"{alias}.{value}").alias(alias))

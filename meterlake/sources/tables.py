@@ -58,30 +58,6 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
-def _has_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` named by the partition folders under ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    prefix = f"{column}="
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return out
-
-
 class Warehouse:
     """The ten layer tables (plus a quarantine) under ``root``."""
 
@@ -262,33 +238,25 @@ class Warehouse:
 
         The affected partitions are those of the incoming rows plus those
         holding an older version of an incoming key (an update can move a row
-        to another partition). ``merged(scope, src)`` gives their new content.
-        It is computed once into a staging table, with one 'marker' row per
-        affected partition besides the new rows, so a small aggregate over the
-        staged rows tells which affected partitions end up empty. The rows are
-        written with dynamic partition overwrite; an emptied partition is
-        overwritten with no rows.
+        to another partition); they are collected as a short list of values so
+        the read of the target prunes partitions statically. ``merged(scope,
+        src)`` gives their new content, computed once into a staging table and
+        written with dynamic partition overwrite; an affected partition left
+        with no row is overwritten empty.
         """
         part_col, cluster = PARTITIONING[(layer, table)]
         target = self.read(layer, table)
         old = target.join(src.select(*key), list(key), "left_semi").select(part_col)
-        affected = old.union(src.select(part_col)).distinct()
-        scope = target.join(affected, [part_col], "left_semi")
-        new = merged(scope, src).select(*target.columns).withColumn("_kind", F.lit("row"))
-        markers = affected.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields if f.name != part_col],
-            F.col(part_col),
-            F.lit("marker").alias("_kind"),
-        ).select(*target.columns, "_kind")
-        staged = self.stage(new.unionByName(markers))
-        kinds = staged.groupBy(part_col).agg(F.max(F.col("_kind") == "row").alias("has_rows")).collect()
-        parts = [r[0] for r in kinds]
-        kept = [r[0] for r in kinds if r[1]]
+        # The affected partition values (dates) are few; as literals they prune
+        # the target's partitions statically.
+        parts = [r[0] for r in old.union(src.select(part_col)).distinct().collect()]
         if not parts:
             return
-        rows = staged.filter(F.col("_kind") == "row").drop("_kind")
+        scope = target.filter(F.col(part_col).isin(parts))
+        staged = self.stage(merged(scope, src).select(*target.columns))
+        kept = [r[0] for r in staged.select(part_col).distinct().collect()]
         if kept:
-            out = rows.repartition(F.col(part_col)).sortWithinPartitions(part_col, *cluster)
+            out = staged.repartition(F.col(part_col)).sortWithinPartitions(part_col, *cluster)
             _dynamic(out.write.mode("overwrite")).partitionBy(part_col).parquet(self.path(layer, table))
         schema = self.storage_schema(layer, table)
         data_cols = T.StructType([f for f in schema.fields if f.name != part_col])
