@@ -18,7 +18,6 @@ from meterlake import schemas as S
 from meterlake.functions import cleaning, codes, keys
 from meterlake.operators import metrics
 from meterlake.operators.relational import (
-    bounded_broadcast,
     latest_per_key,
     lookup,
     observed_dates_union,
@@ -187,7 +186,10 @@ def fact_trips(
     loaded from the same trips before the fact, so it holds every such date
     and the lookup reduces to the key formula; no join is needed. Location and
     payment keys are looked up in their dimensions (left joins: a miss gives
-    NULL and keeps the trip). Dimensions are broadcast after a size check.
+    NULL and keeps the trip). Spark broadcasts a dimension when its measured
+    size is under the broadcast threshold (from file statistics when planning,
+    and again from the real size under adaptive execution), and joins by
+    shuffle otherwise; both lookups share one broadcast.
     """
     f = silver.select(
         F.col("trip_id").alias("trip_key"),
@@ -210,7 +212,7 @@ def fact_trips(
         "ingestion_ts",
         "ingestion_date",
     )
-    loc = bounded_broadcast(locations.select("location_id", "location_key"))
+    loc = locations.select("location_id", "location_key")
     f = lookup(f, loc, "pickup_location_id", "location_id", "location_key", "pickup_location_key")
     f = lookup(f, loc, "dropoff_location_id", "location_id", "location_key", "dropoff_location_key")
     if payments is None:
@@ -221,7 +223,7 @@ def fact_trips(
             F.when(F.col("_payment_label").isNotNull(), keys.surrogate_key("_payment_label")),
         )
     else:
-        pay = bounded_broadcast(payments.select("payment_type", "payment_key"))
+        pay = payments.select("payment_type", "payment_key")
         f = lookup(f, pay, "_payment_label", "payment_type", "payment_key", "payment_type_key")
     return f.select(*FACT_COLUMNS)
 

@@ -82,9 +82,9 @@ class HourlyLoader:
         return layers.silver_trips(fresh)
 
     def load_silver_trips(self, src: DataFrame | None = None) -> DataFrame:
-        """Upsert the batch's trip versions into silver; returns them (a lazy
-        frame over bronze, which later steps of the batch read again)."""
-        src = self.silver_source() if src is None else src
+        """Upsert the batch's trip versions into silver; returns them."""
+        # Staged once: the upsert and the dimension loads read it again.
+        src = self.wh.stage(self.silver_source() if src is None else src)
         self.wh.upsert_partitions(
             "silver", "green_tripdata", lambda scope, s: latest_wins(scope, s, "trip_id"), src, ["trip_id"]
         )
