@@ -18,6 +18,7 @@ def trip(p, d, **kw):
     return {"lpep_pickup_datetime": ts(p), "lpep_dropoff_datetime": ts(d), **kw}
 
 
+# Made-up trips: each one exercises one cleaning or loading rule.
 BATCH1 = [
     trip("2024-01-15 08:00", "2024-01-15 08:10", passenger_count=1.0, trip_distance=2.0, fare_amount=10.0,
          tip_amount=2.0, total_amount=13.0, payment_type=1.0),

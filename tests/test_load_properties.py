@@ -25,6 +25,7 @@ def trip(p, d, **kw):
 
 
 def hours(spark):
+    # Made-up deliveries over three arrival hours, with a repeat, a correction and rejects.
     h1 = landed(spark, [
         trip("2025-03-01 08:00", "2025-03-01 08:20", total_amount=20.0),
         trip("2025-03-01 08:00", "2025-03-01 08:20", total_amount=20.0),  # an exact repeat
