@@ -14,6 +14,7 @@ from meterlake.session import run_dir
 from meterlake.sources import landing
 from meterlake.sources.tables import Warehouse
 from meterlake.sources.zones import read_zone_csv
+from meterlake.streaming.ingest import stream_bronze
 
 UTC = dt.timezone.utc
 
@@ -131,3 +132,21 @@ def test_emptied_partition_is_dropped(spark):
     wh.upsert_partitions("silver", "green_tripdata", merge, second, ["trip_id"])
     got = wh.read("silver", "green_tripdata").select("trip_id", F.col("ingestion_date").cast("string")).collect()
     assert [tuple(r) for r in got] == [("a", "2025-01-02")]
+
+
+def test_streamed_files_equal_a_batch_load_and_restart_stores_nothing_twice(spark):
+    root = landing_folder()
+    streamed = Warehouse(spark, run_dir(spark, "warehouse"))
+    streamed.create_layer_tables()
+    checkpoint = f"{streamed.root}/_stream_checkpoint"
+    # One file per trigger: three batches, one per landed trip file.
+    stream_bronze(HourlyLoader(streamed), root, checkpoint, max_files_per_trigger=1).awaitTermination()
+    loaded = Warehouse(spark, run_dir(spark, "warehouse"))
+    loaded.create_layer_tables()
+    HourlyLoader(loaded).load_bronze_trips(landing.read_landing_folders(spark, root))
+    a = streamed.read("bronze", "green_tripdata")
+    b = loaded.read("bronze", "green_tripdata")
+    assert a.count() == 3
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    stream_bronze(HourlyLoader(streamed), root, checkpoint).awaitTermination()
+    assert streamed.read("bronze", "green_tripdata").count() == 3
