@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # At most about this many labelled documents, spread evenly over the labels'
 # combinations, are gathered to fit the models. Scoring covers every document.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 6_000
 FEATURES = 300
 MIN_DOCUMENTS = 4
 PREFIX = 4
@@ -78,17 +78,17 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
     return w
 
 
-def _select_features(found: list[set[str]], y: np.ndarray, most: int) -> list[str]:
-    """The features whose presence tells most about the label (chi-squared)."""
-    rows = pd.Series([w for words in found for w in words], dtype="object")
-    label = np.repeat(y, [len(words) for words in found])
-    counts = pd.DataFrame({"word": rows, "hit": label}).groupby("word")["hit"].agg(["sum", "count"])
-    counts = counts[counts["count"] >= MIN_DOCUMENTS]
-    share = y.mean()
-    expected = counts["count"] * share
-    score = (counts["sum"] - expected) ** 2 / (expected * (1 - share) + 1e-9)
-    best = sorted(zip(-score.to_numpy(), counts.index))[:most]
-    return [word for _, word in best]
+def _select_features(found: list[np.ndarray], y: np.ndarray, n_words: int, most: int) -> np.ndarray:
+    """The words whose presence tells most about the label (chi-squared), by number."""
+    count, hits = np.zeros(n_words), np.zeros(n_words)
+    for present, label in zip(found, y):
+        count[present] += 1
+        hits[present] += label
+    expected = count * y.mean()
+    score = (hits - expected) ** 2 / (expected * (1 - y.mean()) + 1e-9)
+    score[count < MIN_DOCUMENTS] = -1
+    best = np.argsort(-score, kind="stable")[:most]
+    return best[score[best] >= 0]
 
 
 def fit_chain(texts: Sequence[str | None], labels: pd.DataFrame, folds: int = FOLDS) -> Chain:
@@ -96,7 +96,13 @@ def fit_chain(texts: Sequence[str | None], labels: pd.DataFrame, folds: int = FO
 
     A category with a single value in the sample gets a constant model.
     """
-    found = [text_features(t) for t in texts]
+    # Words are numbered as they come, in sorted order within a text, so reruns agree.
+    numbers: dict[str, int] = {}
+    found = [
+        np.array([numbers.setdefault(w, len(numbers)) for w in sorted(text_features(t))], np.int32)
+        for t in texts
+    ]
+    names = list(numbers)
     fold = np.arange(len(found)) % folds
     chain = Chain(list(labels.columns))
     earlier = np.zeros((len(found), 0))
@@ -109,11 +115,13 @@ def fit_chain(texts: Sequence[str | None], labels: pd.DataFrame, folds: int = FO
             chain.models.append(LinearModel({}, [0.0] * earlier.shape[1], bias))
             earlier = np.hstack([earlier, np.full((len(found), 1), 1 / (1 + np.exp(-bias)))])
             continue
-        words = _select_features(found, y, FEATURES)
-        place = {w: i for i, w in enumerate(words)}
+        words = _select_features(found, y, len(numbers), FEATURES)
+        place = np.full(len(numbers), -1)
+        place[words] = np.arange(len(words))
         x = np.zeros((len(found), len(words)))
         for i, present in enumerate(found):
-            x[i, [place[w] for w in present if w in place]] = 1
+            column = place[present]
+            x[i, column[column >= 0]] = 1
         x = np.hstack([x, earlier])
         out_of_fold = np.full(len(found), y.mean())
         for k in range(folds):
@@ -123,7 +131,7 @@ def fit_chain(texts: Sequence[str | None], labels: pd.DataFrame, folds: int = FO
                 out_of_fold[test] = 1 / (1 + np.exp(-np.clip(x[test] @ w[:-1] + w[-1], -30, 30)))
         w = _fit_logistic(x, y)
         chain.models.append(LinearModel(
-            {word: float(w[i]) for word, i in place.items()},
+            {names[word]: float(w[i]) for i, word in enumerate(words)},
             w[len(words):-1].tolist(), float(w[-1])))
         earlier = np.hstack([earlier, out_of_fold[:, None]])
     return chain
