@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import line_dedup, simhash, source_mixing, toxicity
+from meterlake.llm import (
+    line_dedup, order_minhash, secret_scan, simhash, source_mixing, toxicity)
 from meterlake.llm.bpe import Tokenizer
 from meterlake.llm.common import documents
 
@@ -45,6 +46,27 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far fingerprints follow an edit: each document against itself with its
+    last quarter replaced by the start of the next document, and against the next."""
+    docs = documents(spark, sf_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    printed = order_minhash.with_fingerprint(docs, "text", "fingerprint")
+    grafts = printed.join(order_minhash.previous_document(docs), "doc_id").select(
+        F.col("previous_id").alias("doc_id"),
+        F.left("text", F.floor(F.col("previous_chars") / 4).cast("int")).alias("graft"),
+        F.col("fingerprint").alias("next_fingerprint"))
+    chars = F.char_length("text")
+    edited = printed.join(grafts, "doc_id").select(
+        "doc_id", chars.cast("bigint").alias("n_chars"), "fingerprint", "next_fingerprint",
+        F.concat(F.left("text", chars - F.floor(chars / 4).cast("int")), "graft").alias("edited"))
+    return order_minhash.with_fingerprint(edited, "edited", "edited_fingerprint").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        order_minhash.as_text(F.col("fingerprint")).alias("fingerprint"),
+        order_minhash.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        order_minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        order_minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprints of all documents and their near-duplicate groups."""
     groups = simhash.near_duplicates(documents(spark, sf_dir), shingle_words=SIMHASH_WORDS)
@@ -53,6 +75,18 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where secrets stand in all documents, and how many of each base kind."""
+    found = secret_scan.find_secrets(documents(spark, sf_dir).select("doc_id", "text")).select(
+        "doc_id", "secrets")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS],
+        F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
 def quality_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, _weight): labelled good documents count double, labelled bad ones half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
