@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import (
-    line_dedup, order_minhash, secret_scan, simhash, source_mixing, toxicity)
+    embedding_dedup, line_dedup, order_minhash, secret_scan, simhash, source_mixing,
+    toxicity)
 from meterlake.llm.bpe import Tokenizer
 from meterlake.llm.common import documents
 
@@ -87,6 +88,12 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         secret_scan.span_list(F.col("secrets")).alias("spans"))
 
 
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings, within their labels."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return embedding_dedup.near_duplicates(vectors).withColumnRenamed("id", "vec_id")
+
+
 def quality_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, _weight): labelled good documents count double, labelled bad ones half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
