@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import (
-    embedding_dedup, line_dedup, order_minhash, secret_scan, simhash, source_mixing,
-    toxicity)
+    context_mixing, embedding_dedup, line_dedup, order_minhash, repeats, secret_scan,
+    simhash, source_mixing, toxicity)
 from meterlake.llm.bpe import Tokenizer
 from meterlake.llm.common import documents
 
@@ -76,6 +76,13 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probabilities of all documents; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return context_mixing.score_texts(
+        documents(spark, sf_dir), held_out, F.col("lang")).withColumnRenamed("id", "doc_id")
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where secrets stand in all documents, and how many of each base kind."""
     found = secret_scan.find_secrets(documents(spark, sf_dir).select("doc_id", "text")).select(
@@ -94,6 +101,12 @@ def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicates(vectors).withColumnRenamed("id", "vec_id")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of all documents without the passages that occur more than once."""
+    kept = repeats.remove_repeats(documents(spark, sf_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(doc_id, _weight): labelled good documents count double, labelled bad ones half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
