@@ -62,18 +62,6 @@ def upsert_by_key(target: DataFrame, src: DataFrame, key: Sequence[str]) -> Data
     return kept.unionByName(src.select(*target.columns))
 
 
-def upsert_latest(
-    target: DataFrame, src: DataFrame, key: Sequence[str], order: Sequence[Column]
-) -> DataFrame:
-    """Upsert where, per key, the row first under ``order`` wins between the
-    stored version and the incoming one. With in-order batches this is a plain
-    upsert; it also makes a replayed or out-of-order batch harmless."""
-    from meterlake.operators.relational import latest_per_key
-
-    both = target.unionByName(src.select(*target.columns))
-    return latest_per_key(both, key, order)
-
-
 def upsert_measures(
     target: DataFrame,
     src: DataFrame,

@@ -27,9 +27,10 @@ _EXACT = "decimal(24,6)"
 
 def rounded_mean(c: str | Column) -> Column:
     """Mean of non-NULL values, exact on decimals, rounded half up to 2 places;
-    NULL when there is no value."""
-    c = F.col(c) if isinstance(c, str) else c
-    total = F.sum(c.cast(_EXACT))
+    NULL when there is no value. Values of 10^18 and more, which no trip can
+    have, count as missing."""
+    c = (F.col(c) if isinstance(c, str) else c).try_cast(_EXACT)
+    total = F.sum(c)
     n = F.count(c)
     return F.when(n > 0, F.round(total / n.cast("decimal(20,0)"), 2)).cast("double")
 

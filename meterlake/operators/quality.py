@@ -34,12 +34,6 @@ def stack_counts(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def scalar_count(spark: SparkSession, name: str, count_df: DataFrame,
-                 name_col: str = "check_name", value_col: str = "violations") -> DataFrame:
-    """Turn a one-value frame into a (name, count) row."""
-    return count_df.select(F.lit(name).alias(name_col), F.col(count_df.columns[0]).cast("long").alias(value_col))
-
-
 def null_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Total, non-null and null counts per column, from one scan."""
     agg = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count(F.col(c)).alias(c) for c in cols])
@@ -67,11 +61,6 @@ def time_order_issues(df: DataFrame, start: str, end: str, issue_col: str = "iss
     return df.withColumn(issue_col, issue).filter(F.col(issue_col).isNotNull())
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Observed values of a column, NULL included, with their row counts."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def untrimmed(df: DataFrame, cols: Sequence[str], id_col: str) -> DataFrame:
     """One row per (row, column) whose non-NULL value changes when trimmed."""
     long = df.select(

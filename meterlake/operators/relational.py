@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions larger than this are joined without a broadcast hint; adaptive
-# execution may still broadcast them once their real size is known.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def new_rows_anti_join(src: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``src`` whose key is not yet in ``target`` (insert-only loads)."""
@@ -28,13 +24,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
-def distinct_members(df: DataFrame, cols: Sequence[str], drop_nulls: bool = False) -> DataFrame:
-    out = df.select(*cols)
-    if drop_nulls:
-        out = out.dropna(how="any")
-    return out.distinct()
-
-
 def observed_dates_union(df: DataFrame, time_cols: Sequence[str], name: str = "full_date") -> DataFrame:
     """Distinct calendar dates of any of ``time_cols``; NULL dates excluded.
 
@@ -44,25 +33,6 @@ def observed_dates_union(df: DataFrame, time_cols: Sequence[str], name: str = "f
     return df.select(dates.alias(name)).filter(F.col(name).isNotNull()).distinct()
 
 
-def role_union_all(frames: dict[str, DataFrame], role_col: str = "location_role") -> DataFrame:
-    """UNION ALL of per-role frames, each tagged with its role."""
-    out = None
-    for role, frame in frames.items():
-        tagged = frame.withColumn(role_col, F.lit(role))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned as is and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup(
     df: DataFrame,
     dim: DataFrame,

@@ -49,13 +49,13 @@ def load_all(spark: SparkSession, data_dir: str, through: str = "monthly") -> Wa
     return wh
 
 
-def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the three layers and their tables in a new warehouse, twice: the
-    second run replaces bronze and keeps the rest. Reports both runs."""
-    wh = Warehouse(spark, run_dir(spark, "warehouse"))
-    first = wh.create_layer_tables().withColumn("run", F.lit(1))
-    second = wh.create_layer_tables().withColumn("run", F.lit(2))
-    return first.unionByName(second)
+def load_zones(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the zone file in bronze and silver, and no trips."""
+    wh = new_warehouse(spark)
+    loader = HourlyLoader(wh)
+    loader.load_bronze_zones(inputs.zones(spark, data_dir), ZONES_LOADED_AT)
+    loader.load_silver_zones()
+    return wh
 
 
 def bronze_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def silver_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load zones twice; the second load inserts nothing."""
-    wh = load_all(spark, data_dir, through="silver_zones")
+    wh = load_zones(spark, data_dir)
     HourlyLoader(wh).load_silver_zones()
     return wh.read("silver", "taxi_zone_lookup")
 
@@ -97,7 +97,10 @@ def dim_dates_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_locations_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_all(spark, data_dir, through="dimensions").read("gold", "dim_locations")
+    """The location dimension, which needs the zone file alone."""
+    wh = load_zones(spark, data_dir)
+    HourlyLoader(wh).load_locations()
+    return wh.read("gold", "dim_locations")
 
 
 def dim_payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +179,7 @@ def backfill(
     for i in range(0, len(hours), hours_per_load):
         group = hours[i : i + hours_per_load]
         batch = raw.filter(F.col(S.ARRIVAL_HOUR).isin(*group))
-        loader.refresh(batch, through=through, quarantine=False)
+        loader.refresh(batch, through=through)
 
 
 def arrival_hour_replay(

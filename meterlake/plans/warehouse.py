@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import schemas as S
@@ -21,8 +21,6 @@ from meterlake.operators.relational import latest_per_key
 from meterlake.plans import layers
 from meterlake.sources.tables import Warehouse
 
-DAILY_KEYS = ["date_key", "full_date", "location_key", "location_role"]
-MONTHLY_KEYS = ["year", "month", "location_key", "location_role"]
 
 
 def latest_wins(scope: DataFrame, src: DataFrame, key: str) -> DataFrame:
@@ -69,15 +67,24 @@ class HourlyLoader:
         zones = layers.silver_zones(self.wh.read("bronze", "taxi_zone_lookup"))
         return self.wh.insert_new("silver", "taxi_zone_lookup", zones, ["location_id"])
 
-    def silver_source(self, bronze: DataFrame | None = None) -> DataFrame:
+    def silver_source(self, bronze: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
         """Bronze rows stamped at or after silver's latest stamp, reduced to
-        the latest valid version of each trip."""
+        the latest valid version of each trip. ``batch(ingestion_ts)`` adds the
+        stamps of a batch, which may be a late or replayed hour."""
         silver = self.wh.read("silver", "green_tripdata")
         mark = incremental.high_water_mark_value(silver, "ingestion_ts", S.EPOCH_STAMP)
         if bronze is None:
             stored = self.wh.read("bronze", "green_tripdata", with_storage_columns=True)
             # The date partition column prunes partitions older than the mark.
             bronze = stored.filter(F.col("ingestion_date") >= F.to_date(F.lit(mark)))
+            if batch is not None:
+                late = batch.filter(F.col("ingestion_ts") < F.lit(mark)).distinct()
+                days = [r[0] for r in late.select(F.to_date("ingestion_ts")).distinct().collect()]
+                if days:
+                    again = stored.filter(F.col("ingestion_date").isin(days)).join(
+                        late, ["ingestion_ts"], "left_semi").select(*stored.columns)
+                    fresh = incremental.since_watermark(bronze, "ingestion_ts", mark)
+                    return layers.silver_trips(fresh.unionByName(again))
         fresh = incremental.since_watermark(bronze, "ingestion_ts", mark)
         return layers.silver_trips(fresh)
 
@@ -97,15 +104,25 @@ class HourlyLoader:
         batch's trips gives the same rows as rescanning all of silver."""
         self.wh.insert_new("gold", "dim_dates", layers.dim_dates(changed_silver), ["date_key"])
         self.wh.insert_new("gold", "dim_payments", layers.dim_payments(changed_silver), ["payment_type"])
+        self.load_locations()
+
+    def load_locations(self) -> None:
+        """Insert silver's zones that the location dimension lacks."""
         zones = self.wh.read("silver", "taxi_zone_lookup")
         self.wh.insert_new("gold", "dim_locations", layers.dim_locations(zones), ["location_id"])
 
-    def load_fact(self) -> DataFrame:
+    def load_fact(self, changed_silver: DataFrame | None = None) -> DataFrame:
         """Upsert facts for silver rows stamped at or after the fact's latest
-        stamp; returns the changed fact rows."""
+        stamp, and for the trips of ``changed_silver``; returns the changed fact
+        rows."""
         fact = self.wh.read("gold", "fact_trips")
         mark = incremental.high_water_mark_value(fact, "ingestion_ts", S.EPOCH_STAMP)
-        silver = incremental.since_watermark(self.wh.read("silver", "green_tripdata"), "ingestion_ts", mark)
+        stored = self.wh.read("silver", "green_tripdata")
+        silver = incremental.since_watermark(stored, "ingestion_ts", mark)
+        if changed_silver is not None:
+            late = stored.filter(F.col("ingestion_ts") < F.lit(mark)).join(
+                changed_silver.select("trip_id"), ["trip_id"], "left_semi")
+            silver = silver.unionByName(late.select(*silver.columns))
         rows = self.wh.stage(
             layers.fact_trips(silver, self.wh.read("gold", "dim_locations"), self.wh.read("gold", "dim_payments"))
         )
@@ -119,27 +136,33 @@ class HourlyLoader:
         return rows
 
     def load_daily(self, changed_fact: DataFrame) -> DataFrame:
-        """Recompute the daily rows of every pickup date the changed facts
-        touch (a correction keeps its pickup time, so its old version has the
-        same date) and merge them on all four keys, NULL matching NULL."""
+        """Replace the daily rows of every pickup date the changed facts touch.
+
+        ``full_date`` is the pickup date in both roles, and a correction keeps
+        its pickup time, so a date's rows depend on that date's trips alone. Rows
+        whose key is gone, such as a zone that was unknown, go with them.
+        Returns the rows before and after."""
         touched = changed_fact.select("pickup_date_key").distinct()
         fact = self.wh.read("gold", "fact_trips").join(touched, ["pickup_date_key"], "left_semi")
         src = self.wh.stage(layers.zone_daily_metrics(fact, self.daily_floor))
         current = self.wh.read("gold", "fact_zone_daily_metrics")
-        merged = incremental.upsert_measures(current, src, DAILY_KEYS, metrics_measures())
-        self.wh.replace_whole("gold", "fact_zone_daily_metrics", merged)
-        return src
+        dates = touched.select(keys.date_of_key("pickup_date_key").alias("full_date"))
+        before = self.wh.stage(current.join(dates, ["full_date"], "left_semi").select(*current.columns))
+        kept = current.join(dates, ["full_date"], "left_anti").select(*current.columns)
+        self.wh.replace_whole("gold", "fact_zone_daily_metrics", kept.unionByName(src.select(*current.columns)))
+        return before.unionByName(src.select(*current.columns))
 
     def load_monthly(self, changed_daily: DataFrame) -> None:
-        """Recompute every month whose daily rows changed, from the daily
-        table, and merge on (year, month, location, role), NULL matching NULL."""
+        """Replace every month whose daily rows changed, from the daily table."""
         months = changed_daily.select((F.col("date_key") / 100).cast("long").alias("_ym")).distinct()
         daily = self.wh.read("gold", "fact_zone_daily_metrics")
         daily = daily.withColumn("_ym", (F.col("date_key") / 100).cast("long")).join(months, ["_ym"], "left_semi")
         src = self.wh.stage(layers.zone_monthly_metrics(daily.drop("_ym")))
         current = self.wh.read("gold", "fact_zone_monthly_metrics")
-        merged = incremental.upsert_measures(current, src, MONTHLY_KEYS, metrics_measures())
-        self.wh.replace_whole("gold", "fact_zone_monthly_metrics", merged)
+        month = (F.col("year") * 100 + F.col("month")).cast("long")
+        kept = current.withColumn("_ym", month).join(months, ["_ym"], "left_anti")
+        self.wh.replace_whole("gold", "fact_zone_monthly_metrics", kept.select(*current.columns).unionByName(
+            src.select(*current.columns)))
 
     # -- whole batches --------------------------------------------------------
 
@@ -178,28 +201,15 @@ class HourlyLoader:
             self.load_silver_zones()
         if last < 2:
             return
-        changed = self.load_silver_trips()
+        stamp = F.lit(at).cast("timestamp") if at is not None else F.col(S.ARRIVAL_HOUR)
+        changed = self.load_silver_trips(self.silver_source(batch=raw.select(stamp.alias("ingestion_ts"))))
         if last >= 3:
             self.load_dimensions(changed)
         if last < 4:
             return
-        changed_fact = self.load_fact()
+        changed_fact = self.load_fact(changed)
         if last < 5:
             return
         changed_daily = self.load_daily(changed_fact)
         if last >= 6:
             self.load_monthly(changed_daily)
-
-    def load_bronze_and_silver(self, raw: DataFrame, at=None) -> None:
-        self.load_bronze_trips(raw, at)
-        self.load_silver_trips()
-
-
-def metrics_measures() -> list[str]:
-    from meterlake.operators.metrics import MEASURES
-
-    return list(MEASURES)
-
-
-def pickup_date_of(col: str | Column) -> Column:
-    return keys.date_of_key(col)

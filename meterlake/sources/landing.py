@@ -32,10 +32,11 @@ HOUR_FOLDER_PARQUET = r"^raw/(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]+\.parquet$"
 
 
 def arrival_hour_of(path: Column, pattern: str = r"raw/(\d{4})/(\d{2})/(\d{2})/(\d{2})/[^/]+$") -> Column:
-    """UTC hour named by the folder of a landed object's path; NULL if none."""
+    """UTC hour named by the folder of a landed object's path; NULL if it names
+    none, or one that no calendar has."""
     parts = [F.regexp_extract(path, pattern, i) for i in range(1, 5)]
     ok = path.rlike(pattern)
-    ts = F.make_timestamp(
+    ts = F.try_make_timestamp(
         parts[0].cast("int"),
         parts[1].cast("int"),
         parts[2].cast("int"),
@@ -49,13 +50,14 @@ def arrival_hour_of(path: Column, pattern: str = r"raw/(\d{4})/(\d{2})/(\d{2})/(
 
 def unify_trip_layout(df: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Cast one layout's 21 trip columns to the unified types, adding absent
-    columns as typed NULLs. Whole-number casts keep whole values unchanged."""
+    columns as typed NULLs. Whole-number casts keep whole values unchanged; a
+    value that its type cannot hold becomes NULL."""
     present = set(df.columns)
     cols = []
     for name in S.RAW_TRIP_COLUMNS:
         dtype = S.UNIFIED_TRIP_TYPES[name]
         if name in present:
-            cols.append(F.col(name).cast(dtype).alias(name))
+            cols.append(F.col(name).try_cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols, *[F.col(c) for c in extra])
@@ -107,15 +109,6 @@ def hour_prefix(hour: dt.datetime) -> str:
     return hour.strftime("raw/%Y/%m/%d/%H/")
 
 
-def hours_between(start: dt.datetime, end: dt.datetime) -> list[dt.datetime]:
-    """Every whole hour from start to end, both inclusive."""
-    out, h = [], start.replace(minute=0, second=0, microsecond=0)
-    while h <= end:
-        out.append(h)
-        h += dt.timedelta(hours=1)
-    return out
-
-
 # ---------------------------------------------------------------------------
 # Landing folders on a file system
 
@@ -143,9 +136,11 @@ def layout_schema(legacy: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-# File-name patterns of the two layouts inside an hour folder.
-LEGACY_FILE_GLOB = "tripdata-v1-*.parquet"
-CURRENT_FILE_GLOB = "tripdata-[0-9]*.parquet"
+# The year of arrival decides the layout, whatever a file is called.
+CURRENT_LAYOUT_SINCE = 2025
+LEGACY_YEARS = "{1[0-9][0-9][0-9],200[0-9],201[0-9],202[0-4]}"
+CURRENT_YEARS = "{202[5-9],20[3-9][0-9],2[1-9][0-9][0-9]}"
+TRIP_FILES = "*.parquet"
 
 
 def _with_file_columns(df: DataFrame) -> DataFrame:
@@ -163,14 +158,16 @@ def read_landing_folders(
     do not exist are skipped. Each layout is read with its declared schema.
     """
     root = root.rstrip("/")
-    if hours is None:
-        folders = [f"{root}/raw/*/*/*/*"]
-    else:
-        folders = [f"{root}/{hour_prefix(h)}" for h in hours]
-        folders = [p for p in folders if path_exists(spark, p)]
+    hours = None if hours is None else list(hours)
     frames = []
-    for legacy, glob in ((True, LEGACY_FILE_GLOB), (False, CURRENT_FILE_GLOB)):
-        reader = spark.read.schema(layout_schema(legacy)).option("pathGlobFilter", glob)
+    for legacy, years in ((True, LEGACY_YEARS), (False, CURRENT_YEARS)):
+        if hours is None:
+            folders = [f"{root}/raw/{years}/*/*/*"]
+        else:
+            folders = [f"{root}/{hour_prefix(h)}" for h in hours
+                       if (h.year < CURRENT_LAYOUT_SINCE) == legacy]
+        folders = [p for p in folders if path_exists(spark, p)]
+        reader = spark.read.schema(layout_schema(legacy)).option("pathGlobFilter", TRIP_FILES)
         if folders:
             frames.append(_with_file_columns(reader.parquet(*folders)))
         else:
@@ -181,8 +178,9 @@ def read_landing_folders(
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the session's Hadoop file system."""
+    """Whether a path or glob matches anything, through the session's Hadoop file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    found = p.getFileSystem(conf).globStatus(p)
+    return found is not None and len(found) > 0

@@ -185,10 +185,11 @@ class Warehouse:
         touched = current.join(dates, [part_col], "left_semi")
         seen = touched.join(files, [S.SOURCE_FILE], "left_semi").limit(1).count() > 0
         if not seen:
-            rows.repartition(part_col).write.mode("append").partitionBy(part_col).parquet(self.path(layer, table))
+            rows.hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(
+                self.path(layer, table))
             return
         kept = touched.join(files, [S.SOURCE_FILE], "left_anti")
-        out = kept.unionByName(rows).repartition(part_col)
+        out = kept.unionByName(rows).hint("rebalance", part_col)
         _dynamic(out.write.mode("overwrite")).partitionBy(part_col).parquet(self.path(layer, table))
 
     # -- staging ------------------------------------------------------------
@@ -256,7 +257,10 @@ class Warehouse:
         staged = self.stage(merged(scope, src).select(*target.columns))
         kept = [r[0] for r in staged.select(part_col).distinct().collect()]
         if kept:
-            out = staged.repartition(F.col(part_col)).sortWithinPartitions(part_col, *cluster)
+            # Ranges over the zones and the key as well: a large date goes to
+            # many tasks, and each file holds few zones.
+            order = [part_col, *cluster]
+            out = staged.repartitionByRange(*order, *key).sortWithinPartitions(*order)
             _dynamic(out.write.mode("overwrite")).partitionBy(part_col).parquet(self.path(layer, table))
         schema = self.storage_schema(layer, table)
         data_cols = T.StructType([f for f in schema.fields if f.name != part_col])

@@ -15,4 +15,6 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .csv(path)
+        # Spark reads an empty field as NULL; a text file has no other NULL.
+        .fillna("")
     )
