@@ -58,7 +58,7 @@ def landing_folder():
               "passenger_count": pa.array([2], pa.int64()), "payment_type": pa.array([2], pa.int64()),
               "trip_type": pa.array([1], pa.int64())}
     write_file(root, "raw/2025/03/01/09/tripdata-000-0.parquet", current)
-    write_file(root, "raw/2025/03/01/09/tripdata-v1-000-0.parquet", legacy)
+    write_file(root, "raw/2024/12/31/09/tripdata-v1-000-0.parquet", legacy)
     write_file(root, "raw/2025/03/01/11/tripdata-000-0.parquet", current)
     write_file(root, "raw/2025/03/01/11/_SUCCESS-000", {"x": [1]})
     return root
@@ -67,11 +67,12 @@ def landing_folder():
 def test_landing_folders_read_both_layouts_and_skip_missing_hours(spark):
     root = landing_folder()
     hours = [dt.datetime(2025, 3, 1, h, tzinfo=UTC) for h in (9, 10)]
+    hours.append(dt.datetime(2024, 12, 31, 9, tzinfo=UTC))
     rows = landing.read_landing_folders(spark, root, hours).orderBy("VendorID").collect()
     assert [(r.VendorID, r.PULocationID, r.payment_type, r.cbd_congestion_fee) for r in rows] == [
         (1, 5, 2.0, None), (2, 7, 1.0, 0.75)]
     assert {r.arrival_hour.hour for r in rows} == {9}
-    assert rows[0].source_file == "raw/2025/03/01/09/tripdata-v1-000-0.parquet"
+    assert rows[0].source_file == "raw/2024/12/31/09/tripdata-v1-000-0.parquet"
     assert landing.read_landing_folders(spark, root, [dt.datetime(2025, 3, 2, 0, tzinfo=UTC)]).count() == 0
     assert landing.read_landing_folders(spark, root).count() == 3
 
