@@ -15,7 +15,7 @@ from meterlake.llm import (
     context_mixing, embedding_dedup, line_dedup, order_minhash, repeats, secret_scan,
     simhash, source_mixing, toxicity)
 from meterlake.llm.bpe import Tokenizer
-from meterlake.llm.common import documents
+from meterlake.llm.common import documents, stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SIMHASH_WORDS = 3
@@ -29,7 +29,8 @@ def page_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id", line_dedup.host_of(F.col("url")).alias("host"),
         line_dedup.html_text(F.col("html")).alias("text"))
     lines = F.size(F.split("text", "\n"))
-    before = pages.withColumn("n_lines", lines)
+    # Stored, as the operator reads the text several times and parsing costs most.
+    before = stored(pages.withColumn("n_lines", lines), "page-text")
     return line_dedup.drop_boilerplate_lines(before, F.col("host")).withColumn(
         "n_dropped", F.col("n_lines") - F.when(F.col("text") == "", 0).otherwise(lines))
 
