@@ -43,8 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's word budget allows."""
-    weighted = docs.join(quality_weights(spark, sf_dir), "doc_id", "left")
-    return source_mixing.take_mix(weighted, F.col("_weight")).select(*docs.columns)
+    return source_mixing.take_mix(docs, quality_weights(spark, sf_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,17 +109,16 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """(doc_id, _weight): labelled good documents count double, labelled bad ones half."""
+    """(doc_id, weight): labelled good documents count double, labelled bad ones half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).select(
         "doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
-        .otherwise(1.0).alias("_weight"))
+        .otherwise(1.0).alias("weight"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix to the sources' target weights takes."""
-    docs = documents(spark, sf_dir).join(quality_weights(spark, sf_dir), "doc_id", "left")
-    return source_mixing.mix_sources(docs, F.col("_weight")).select(
+    return source_mixing.mix_sources(documents(spark, sf_dir), quality_weights(spark, sf_dir)).select(
         "doc_id", F.col("size"), "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -53,25 +53,28 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS
     )
 
 
-def mix_sources(docs: DataFrame, quality: Column | None = None,
+def mix_sources(docs: DataFrame, quality: DataFrame | None = None,
                 weights: Sequence[float] = SOURCE_WEIGHTS, total_share: float = TOTAL_SHARE,
                 max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) of each row of ``docs``.
 
     ``size`` counts words (null text: none) and ``copies`` says how often the mix
-    takes the document. ``quality`` is a positive weight; null and others count
-    as 1. The boundary document is taken if that brings the source closer to
+    takes the document. ``quality(doc_id, weight)`` has one positive weight for
+    each id; null, missing and other weights count as 1. The boundary document is taken if that brings the source closer to
     its target, so a source misses it by half a document at most. The order
     depends on ids and the seed alone: reruns agree, and rows with equal ids
     stand together. Rows with a null source form a source.
     """
-    weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality).otherwise(1.0)
     chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     sized = docs.select(
         "doc_id", F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.pow(chance, 1 / weight).alias("rank_key"),
-    ).withColumn("stretch", F.floor((1 - F.col("rank_key")) * STRETCHES))
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+    # Joined after counting, so that no text is shuffled.
+    sized = sized.withColumn("weight", F.lit(1.0)) if quality is None else sized.join(
+        quality.select("doc_id", "weight"), "doc_id", "left")
+    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0)
+    sized = sized.withColumn("rank_key", F.pow(chance, 1 / weight)).drop("weight").withColumn(
+        "stretch", F.floor((1 - F.col("rank_key")) * STRETCHES))
 
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
     targets = source_targets(
@@ -99,7 +102,7 @@ def mix_sources(docs: DataFrame, quality: Column | None = None,
     )
 
 
-def take_mix(docs: DataFrame, quality: Column | None = None) -> DataFrame:
+def take_mix(docs: DataFrame, quality: DataFrame | None = None) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it.
 
     All columns are kept. Rows that share a doc_id are repeated alike.
