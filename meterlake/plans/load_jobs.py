@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from meterlake import schemas as S
 from meterlake.plans import inputs
+from meterlake.plans.table_checks import check_warehouse
 from meterlake.plans.warehouse import HourlyLoader
 from meterlake.session import run_dir
 from meterlake.sources import landing
@@ -119,6 +120,11 @@ def zone_monthly_metrics_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_all(spark, data_dir).read("gold", "fact_zone_monthly_metrics")
 
 
+def stored_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed row, then run all layers' quality checks on the stored tables."""
+    return check_warehouse(load_all(spark, data_dir))
+
+
 def partitioned_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver written by ingestion date, clustered by zones, read back."""
     wh = load_all(spark, data_dir, through="silver_trips")

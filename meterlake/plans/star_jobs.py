@@ -17,7 +17,7 @@ from meterlake.functions import cleaning
 from meterlake.functions.keys import date_of_key
 from meterlake.operators import audit, incremental, metrics, quality
 from meterlake.operators.relational import new_rows_anti_join, observed_dates_union
-from meterlake.plans import inputs, layers
+from meterlake.plans import inputs, layers, table_checks
 
 DAILY_KEYS = ["date_key", "full_date", "location_key", "location_role"]
 
@@ -152,8 +152,7 @@ def orphan_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_foreign_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = ["pickup_date_key", "dropoff_date_key", "pickup_location_key", "dropoff_location_key", "payment_type_key"]
-    return quality.missing_foreign_keys(star(spark, data_dir).fact, cols)
+    return quality.missing_foreign_keys(star(spark, data_dir).fact, table_checks.FOREIGN_KEYS)
 
 
 def zone_daily_pickup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,58 +166,7 @@ def zone_daily_dropoff_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals that disagree with the same totals recomputed from the fact."""
     st = star(spark, data_dir)
-    return reconcile_monthly(st.fact, st.monthly)
-
-
-def reconcile_monthly(fact: DataFrame, monthly: DataFrame,
-                      floor: dt.date = S.DAILY_METRICS_FLOOR) -> DataFrame:
-    """Trip counts and total sums per (year, month, location, role) from the
-    fact against the monthly table; keys match NULL to NULL, a key on one side
-    only is a difference, sums differ when NULL against a value or by more than
-    one part in a billion."""
-    f = fact.withColumn("_pd", date_of_key("pickup_date_key")).filter(F.col("_pd") > F.lit(floor))
-    roles = F.explode(
-        F.array(
-            F.struct(F.lit("pickup").alias("role"), F.col("pickup_date_key").alias("dk"),
-                     F.col("pickup_location_key").alias("lk")),
-            F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_date_key").alias("dk"),
-                     F.col("dropoff_location_key").alias("lk")),
-        )
-    )
-    per = (
-        f.select("total_amount", roles.alias("r"))
-        .filter(F.col("r.dk").isNotNull())
-        .groupBy(
-            (F.col("r.dk") / 10000).cast("long").alias("year"),
-            ((F.col("r.dk") / 100) % 100).cast("long").alias("month"),
-            F.col("r.lk").alias("location_key"),
-            F.col("r.role").alias("location_role"),
-        )
-        .agg(F.count(F.lit(1)).cast("long").alias("fact_trips"), F.sum("total_amount").alias("fact_total_amount"))
-    )
-    m = monthly.select(
-        F.col("year").alias("m_year"),
-        F.col("month").alias("m_month"),
-        F.col("location_key").alias("m_location_key"),
-        F.col("location_role").alias("m_location_role"),
-        F.col("total_trips").cast("long").alias("table_trips"),
-        F.col("total_amount").alias("table_total_amount"),
-    )
-    keys = ["year", "month", "location_key", "location_role"]
-    j = per.join(m, [per[k].eqNullSafe(m[f"m_{k}"]) for k in keys], "full")
-    a, b = F.col("fact_total_amount"), F.col("table_total_amount")
-    sums_differ = (a.isNull() != b.isNull()) | (
-        a.isNotNull() & b.isNotNull() & (F.abs(a - b) > F.greatest(F.abs(a), F.abs(b)) * F.lit(1e-9))
-    )
-    trips_differ = ~F.coalesce(F.col("fact_trips"), F.lit(-1)).eqNullSafe(F.coalesce(F.col("table_trips"), F.lit(-1)))
-    out = j.filter(trips_differ | sums_differ)
-    return out.select(
-        *[F.coalesce(F.col(k), F.col(f"m_{k}")).alias(k) for k in keys],
-        "fact_trips",
-        "table_trips",
-        "fact_total_amount",
-        "table_total_amount",
-    )
+    return table_checks.reconcile_monthly(st.fact, st.monthly)
 
 
 def range_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,81 +193,17 @@ def range_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze checks on bronze trips and bronze zones, one count each."""
-    b = bronze(spark, data_dir)
-    z = inputs.zones(spark, data_dir)
-    p, d = F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime")
-
-    def untrimmed(c: str):
-        return F.col(c).isNotNull() & (cleaning.trim_unicode(c) != F.col(c))
-
-    trips = quality.check_counts(
-        b,
-        {
-            "vendor_null": F.col("VendorID").isNull(),
-            "time_missing_or_reversed": p.isNull() | d.isNull() | (d < p),
-            "location_null": F.col("PULocationID").isNull() | F.col("DOLocationID").isNull(),
-            "passenger_nonpositive": F.col("passenger_count") <= 0,
-        },
-    )
-    zones = quality.check_counts(
-        z,
-        {
-            "zone_id_null": F.col("LocationID").isNull(),
-            "borough_untrimmed": untrimmed("Borough"),
-            "zone_untrimmed": untrimmed("Zone"),
-            "service_zone_untrimmed": untrimmed("service_zone"),
-        },
-    )
-    return trips.unionByName(zones)
+    return table_checks.bronze_checks(bronze(spark, data_dir), inputs.zones(spark, data_dir))
 
 
 def silver_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     st = star(spark, data_dir)
-    s = st.silver
-    trips = quality.check_counts(
-        s,
-        {
-            "trip_id_null": F.col("trip_id").isNull(),
-            "pickup_null": F.col("pickup_datetime").isNull(),
-            "dropoff_before_pickup": F.col("dropoff_datetime") < F.col("pickup_datetime"),
-            "passenger_negative": F.col("passenger_count") < 0,
-            "total_negative": F.col("total_amount") < 0,
-        },
-    )
-    dup_trips = quality.count_duplicate_keys(s, ["trip_id"]).select(
-        F.lit("duplicate_trip_ids").alias("check_name"), F.col("n").alias("violations"))
-    dup_zones = quality.count_duplicate_keys(st.silver_zones, ["location_id"]).select(
-        F.lit("duplicate_zone_ids").alias("check_name"), F.col("n").alias("violations"))
-    unlisted = quality.unaccepted_values(s, "payment_type", S.ACCEPTED_PAYMENT_LABELS).agg(
-        F.count(F.lit(1)).cast("long").alias("violations")
-    ).select(F.lit("payment_label_unlisted").alias("check_name"), "violations")
-    borough = quality.check_counts(st.silver_zones, {"borough_null": F.col("borough").isNull()})
-    return quality.stack_counts([trips, dup_trips, dup_zones, unlisted, borough])
+    return table_checks.silver_checks(st.silver, st.silver_zones)
 
 
 def gold_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     st = star(spark, data_dir)
-    fk = ["pickup_date_key", "dropoff_date_key", "pickup_location_key", "dropoff_location_key", "payment_type_key"]
-    any_null = F.lit(False)
-    for c in fk:
-        any_null = any_null | F.col(c).isNull()
-
-    def dup(df: DataFrame, key: str, name: str) -> DataFrame:
-        return quality.count_duplicate_keys(df, [key]).select(F.lit(name).alias("check_name"),
-                                                               F.col("n").alias("violations"))
-
-    fact_checks = quality.check_counts(
-        st.fact,
-        {"fact_missing_foreign_key": any_null, "negative_duration": F.col("trip_duration_seconds") < 0},
-    )
-    return quality.stack_counts(
-        [
-            dup(st.dim_dates, "date_key", "duplicate_date_keys"),
-            dup(st.dim_locations, "location_key", "duplicate_location_keys"),
-            dup(st.fact, "trip_key", "duplicate_trip_keys"),
-            fact_checks,
-        ]
-    )
+    return table_checks.gold_checks(st.dim_dates, st.dim_locations, st.fact)
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
