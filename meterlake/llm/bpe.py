@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
@@ -54,11 +55,9 @@ class ChunkEncoder:
         }
         self._bpe = tiktoken.Encoding(
             "byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._pieces = {i: b for b, i in ranks.items()} | {
-            i: s.encode() for s, i in special.items()}
-        self._lengths = np.zeros(max(self._pieces) + 1, np.int64)
-        for i, piece in self._pieces.items():
-            self._lengths[i] = len(piece)
+        pieces = {i: b for b, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
+        self._pieces = pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.binary())
+        self._lengths = np.array([len(pieces.get(i, b"")) for i in range(len(self._pieces))])
         self._known: dict[bytes, np.ndarray] = {}
         self._known_bytes = 0
 
@@ -142,8 +141,11 @@ class ChunkEncoder:
                 return left, middle, right
         return None
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self._pieces.__getitem__, ids)).decode(errors="replace")
+    def decode(self, ids: pa.Array) -> str:
+        """The text of token ids; a null or an id without a token adds nothing."""
+        pieces = self._pieces.take(ids).drop_null()
+        whole = pa.ListArray.from_arrays(pa.array([0, len(pieces)], pa.int32()), pieces)
+        return pc.binary_join(whole, b"")[0].as_py().decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -180,7 +182,7 @@ class Tokenizer:
         @F.arrow_udf("string")
         def text(rows: pa.Array) -> pa.Array:
             encoder = _encoder(name)
-            return pa.array([encoder.decode(r.values.to_pylist()) if r.is_valid else ""
+            return pa.array([encoder.decode(r.values) if r.is_valid else ""
                              for r in rows], pa.string())
 
         return text(token_ids)
