@@ -234,6 +234,51 @@ def hourly_refresh_all(
     return table_counts(wh)
 
 
+def outage_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = dt.datetime(2025, 3, 10, 0, tzinfo=UTC),
+    end: dt.datetime = dt.datetime(2025, 3, 16, 23, tzinfo=UTC),
+) -> DataFrame:
+    """Load all arrival hours but those of an outage, then the missed ones, and
+    return the monthly zone figures that this changed.
+
+    The missed hours go through all tables as one late batch, each row with its
+    own hour's stamp; where a later hour has already corrected a trip, the
+    correction stays."""
+    wh = new_warehouse(spark)
+    loader = HourlyLoader(wh)
+    raw = inputs.landed(spark, data_dir)
+    missed = F.col(S.ARRIVAL_HOUR).between(F.lit(start), F.lit(end))
+    loader.refresh(raw.filter(~missed), zones=inputs.zones(spark, data_dir), zones_at=ZONES_LOADED_AT)
+    # Copied, as the catch-up overwrites the table.
+    monthly = wh.read("gold", "fact_zone_monthly_metrics")
+    copy = run_dir(spark, "monthly-before")
+    monthly.write.parquet(copy)
+    loader.refresh(raw.filter(missed))
+    return restated_months(
+        spark.read.schema(monthly.schema).parquet(copy), wh.read("gold", "fact_zone_monthly_metrics"))
+
+
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Monthly zone rows whose trips changed, or whose total changed by half a
+    cent or more or between NULL and a value. A row absent before counts as no
+    trips and a NULL total; NULL location keys match."""
+    keys = ["year", "month", "location_key", "location_role"]
+    old = before.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                        F.col("total_trips").alias("_trips"), F.col("total_amount").alias("amount_before"))
+    both = after.join(old, [after[k].eqNullSafe(old[f"_{k}"]) for k in keys], "left").select(
+        F.col("year").cast("long").alias("year"), F.col("month").cast("long").alias("month"),
+        "location_key", "location_role",
+        F.coalesce("_trips", F.lit(0)).cast("long").alias("trips_before"),
+        F.col("total_trips").cast("long").alias("trips_after"),
+        "amount_before", F.col("total_amount").alias("amount_after"))
+    a, b = F.col("amount_before"), F.col("amount_after")
+    return both.filter(
+        (F.col("trips_before") != F.col("trips_after")) | (a.isNull() != b.isNull())
+        | F.coalesce(F.abs(a - b) >= 0.005, F.lit(False)))
+
+
 def table_counts(wh: Warehouse) -> DataFrame:
     parts = []
     for layer, tables in S.LAYER_TABLES.items():

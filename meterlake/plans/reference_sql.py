@@ -549,6 +549,81 @@ UNION
 SELECT DISTINCT 'store_and_fwd_flag', store_and_fwd_flag FROM bronze
 WHERE store_and_fwd_flag NOT IN ('Y', 'N', 'Unknown')"""
 
+# ---------------------------------------------------------------------------
+# Reports
+
+TRIP_VALUE_PERIODS = _with(RAW_CTE, BRONZE_CTE) + f"""SELECT trip_id,
+       row_number() OVER t AS version_no, ingestion_ts AS valid_from, lead(ingestion_ts) OVER t AS valid_to,
+       payment_type, tip_amount, total_amount
+FROM (
+  SELECT *, row_number() OVER o = 1 OR payment_type IS DISTINCT FROM lag(payment_type) OVER o
+         OR tip_amount IS DISTINCT FROM lag(tip_amount) OVER o
+         OR total_amount IS DISTINCT FROM lag(total_amount) OVER o AS opens
+  FROM (
+    SELECT trip_id, ingestion_ts, payment_type, tip_amount, total_amount,
+           row_number() OVER (PARTITION BY trip_id, ingestion_ts ORDER BY total_amount DESC NULLS LAST,
+                              payment_type ASC NULLS FIRST, tip_amount ASC NULLS FIRST) AS rn
+    FROM bronze WHERE {_PAID_OK})
+  WHERE rn = 1
+  WINDOW o AS (PARTITION BY trip_id ORDER BY ingestion_ts))
+WHERE opens
+WINDOW t AS (PARTITION BY trip_id ORDER BY ingestion_ts)"""
+
+HOURLY_LOAD_COUNTS = _with(RAW_CTE, BRONZE_CTE) + f""", kept AS (SELECT trip_id, ingestion_ts AS hour FROM bronze WHERE {_PAID_OK}),
+births AS (SELECT trip_id, min(hour) AS born FROM kept GROUP BY 1),
+trips AS (
+SELECT hour, count(*) AS rows_kept,
+       count(DISTINCT CASE WHEN hour = born THEN trip_id END) AS inserted,
+       count(DISTINCT CASE WHEN hour > born THEN trip_id END) AS updated
+FROM kept JOIN births USING (trip_id) GROUP BY 1)
+SELECT arrival_hour, count(*) AS rows_landed, coalesce(any_value(rows_kept), 0) AS rows_kept,
+       count(*) - coalesce(any_value(rows_kept), 0) AS rows_rejected,
+       coalesce(any_value(inserted), 0) AS silver_inserted, coalesce(any_value(updated), 0) AS silver_updated,
+       coalesce(any_value(inserted), 0) AS fact_inserted, coalesce(any_value(updated), 0) AS fact_updated
+FROM raw LEFT JOIN trips ON arrival_hour = hour GROUP BY arrival_hour"""
+
+UNREAD_AND_UNLISTED_FILES = """WITH loaded AS (
+SELECT source_file FROM trip_records UNION SELECT source_file FROM trip_records_legacy)
+SELECT source_file AS object_path, 'not_listed' AS problem, CAST(NULL AS BIGINT) AS size_bytes
+FROM loaded WHERE source_file NOT IN (SELECT object_path FROM landing_objects)
+UNION ALL
+SELECT object_path,
+       CASE WHEN right(object_path, 8) <> '.parquet' THEN 'wrong_suffix'
+            WHEN NOT regexp_matches(object_path, '^raw/[0-9]{4}/[0-9]{2}/[0-9]{2}/([01][0-9]|2[0-3])/[^/]+$')
+                 OR TRY_CAST(replace(substr(object_path, 5, 10), '/', '-') AS DATE) IS NULL THEN 'wrong_folder'
+            WHEN size_bytes = 0 THEN 'empty' ELSE 'no_rows' END,
+       size_bytes
+FROM landing_objects
+WHERE regexp_matches(lower(object_path), '[.]parquet([.]tmp)?$') AND object_path NOT IN (SELECT source_file FROM loaded)"""
+
+CONFLICTING_ZONE_ROWS = _with(ZONES_CTE) + f"""SELECT location_id, borough, zone, service_zone, count(*) AS source_rows,
+       EXISTS (SELECT 1 FROM silver_zones s WHERE s.location_id = a.location_id
+               AND s.borough IS NOT DISTINCT FROM a.borough AND s.zone IS NOT DISTINCT FROM a.zone
+               AND s.service_zone IS NOT DISTINCT FROM a.service_zone) AS kept
+FROM (SELECT CAST(LocationID AS BIGINT) AS location_id, {_trim("Borough")} AS borough,
+             {_trim("Zone")} AS zone, {_trim("service_zone")} AS service_zone FROM zone_lookup) a
+WHERE location_id IN (SELECT location_id FROM trimmed_zones GROUP BY 1 HAVING count(*) > 1)
+GROUP BY location_id, borough, zone, service_zone"""
+
+ZONE_PAIRS = _with(*_STAR) + """, pairs AS (
+SELECT p.location_id AS pickup_location_id, d.location_id AS dropoff_location_id,
+       p.zone AS pickup_zone, d.zone AS dropoff_zone, count(*) AS trips,
+       CAST(median(trip_duration_seconds) AS DOUBLE) AS median_duration_seconds
+FROM fact JOIN dim_locations p ON p.location_key = pickup_location_key
+JOIN dim_locations d ON d.location_key = dropoff_location_key
+GROUP BY ALL)
+SELECT *, trips / sum(trips) OVER (PARTITION BY pickup_location_id) AS pickup_share,
+       row_number() OVER (PARTITION BY pickup_location_id ORDER BY trips DESC, dropoff_location_id) AS destination_rank
+FROM pairs"""
+
+BOROUGH_REVENUE = _with(*_STAR) + """SELECT CAST(year(pickup_date) AS BIGINT) AS year,
+       CAST(month(pickup_date) AS BIGINT) AS month, dayofweek(pickup_date) IN (0, 6) AS is_weekend,
+       borough, payment_type, count(*) AS total_trips, sum(fare_amount) AS total_fare_amount,
+       sum(tip_amount) AS total_tip_amount, sum(total_amount) AS total_amount
+FROM fact LEFT JOIN dim_locations ON location_key = pickup_location_key
+LEFT JOIN dim_payments ON payment_key = payment_type_key
+GROUP BY ALL"""
+
 # Jobs and the statements stating what they return.
 REFERENCE_SQL: dict[str, str] = {
     "raw_trip_unified_scan": UNIFIED_TRIP_ROWS,
@@ -601,4 +676,10 @@ REFERENCE_SQL: dict[str, str] = {
     "silver_quality_checks": SILVER_CHECK_COUNTS,
     "gold_quality_checks": GOLD_CHECK_COUNTS,
     "unaccepted_values": UNACCEPTED_VALUES,
+    "trip_version_history": TRIP_VALUE_PERIODS,
+    "hourly_load_report": HOURLY_LOAD_COUNTS,
+    "landing_load_gaps": UNREAD_AND_UNLISTED_FILES,
+    "zone_lookup_conflicts": CONFLICTING_ZONE_ROWS,
+    "zone_pair_flows": ZONE_PAIRS,
+    "borough_payment_revenue": BOROUGH_REVENUE,
 }

@@ -93,6 +93,22 @@ def gold_checks(dates: DataFrame, locations: DataFrame, fact: DataFrame) -> Data
     ])
 
 
+def orphan_location_keys(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Trips with a pickup or dropoff location key that ``locations`` lacks; a
+    missing key is no orphan, and a trip with two counts once."""
+    # Counted per pair of keys first, so the joins see one row per pair.
+    pairs = fact.groupBy("pickup_location_key", "dropoff_location_key").agg(F.count(F.lit(1)).alias("trips"))
+    held = locations.select("location_key").distinct()
+    for role in ("pickup", "dropoff"):
+        key = F.col(f"{role}_location_key")
+        known = held.select(F.col("location_key").alias(f"_{role}"))
+        pairs = pairs.join(known, key == F.col(f"_{role}"), "left").withColumn(
+            f"_{role}_orphan", key.isNotNull() & F.col(f"_{role}").isNull())
+    orphans = F.when(F.col("_pickup_orphan") | F.col("_dropoff_orphan"), F.col("trips")).otherwise(0)
+    return pairs.agg(F.coalesce(F.sum(orphans), F.lit(0)).cast("long").alias("violations")).select(
+        F.lit("orphan_location_keys").alias("check_name"), "violations")
+
+
 def reconcile_monthly(fact: DataFrame, monthly: DataFrame,
                       floor: dt.date = S.DAILY_METRICS_FLOOR) -> DataFrame:
     """Trip counts and total sums per (year, month, location, role) from the
@@ -145,16 +161,21 @@ def reconcile_monthly(fact: DataFrame, monthly: DataFrame,
 
 
 def check_warehouse(wh: Warehouse, floor: dt.date = S.DAILY_METRICS_FLOOR) -> DataFrame:
-    """(layer, check_name, violations) over the stored tables. The gold layer's
-    ``monthly_total_differs`` counts monthly rows that the fact does not bear out."""
-    fact = wh.read("gold", "fact_trips")
+    """(layer, check_name, violations) over the stored tables. Two checks of the
+    gold layer compare its tables: ``orphan_location_keys`` counts trips with a
+    location key that the dimension lacks, ``monthly_total_mismatch`` monthly
+    rows that the fact does not bear out."""
+    fact, locations = wh.read("gold", "fact_trips"), wh.read("gold", "dim_locations")
     differing = reconcile_monthly(fact, wh.read("gold", "fact_zone_monthly_metrics"), floor)
     suites = {
         "bronze": bronze_checks(wh.read("bronze", "green_tripdata"), wh.read("bronze", "taxi_zone_lookup")),
         "silver": silver_checks(wh.read("silver", "green_tripdata"), wh.read("silver", "taxi_zone_lookup")),
-        "gold": gold_checks(wh.read("gold", "dim_dates"), wh.read("gold", "dim_locations"), fact).unionByName(
+        "gold": quality.stack_counts([
+            gold_checks(wh.read("gold", "dim_dates"), locations, fact),
+            orphan_location_keys(fact, locations),
             differing.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-                F.lit("monthly_total_differs").alias("check_name"), "violations")),
+                F.lit("monthly_total_mismatch").alias("check_name"), "violations"),
+        ]),
     }
     return quality.stack_counts([
         checks.select(F.lit(layer).alias("layer"), "check_name", "violations") for layer, checks in suites.items()])

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from meterlake.plans import layers
+from meterlake import schemas as S
+from meterlake.plans import inputs, layers, load_jobs
 from meterlake.plans.warehouse import HourlyLoader
 from meterlake.session import run_dir
 from meterlake.sources import landing
@@ -112,3 +113,28 @@ def test_a_large_date_is_written_by_several_tasks_in_zone_order(spark):
     found = sorted((r["a"], r["b"]) for r in spans.collect())
     assert len(found) > 1
     assert all(x[1] <= y[0] for x, y in zip(found, found[1:]))
+
+
+def test_outage_catch_up_restates_what_loading_in_order_would_give(spark, small_dir):
+    start, end = dt.datetime(2025, 3, 10, tzinfo=UTC), dt.datetime(2025, 3, 30, 23, tzinfo=UTC)
+    raw, zone_rows = inputs.landed(spark, small_dir), inputs.zones(spark, small_dir)
+    without = raw.filter(~F.col(S.ARRIVAL_HOUR).between(F.lit(start), F.lit(end)))
+    expected = load_jobs.restated_months(
+        layers.Star(without, zone_rows).monthly, layers.Star(raw, zone_rows).monthly)
+    found = load_jobs.outage_catch_up(spark, small_dir, start, end)
+    assert as_rows(found, found.columns) == as_rows(expected, found.columns)
+    assert found.filter("trips_after > trips_before").count() > 0
+
+
+def test_restated_months_compare_missing_values(spark):
+    columns = "year bigint, month bigint, location_key string, location_role string, total_trips bigint, total_amount double"
+    before = spark.createDataFrame([
+        (2025, 1, None, "pickup", 3, 9.0), (2025, 2, "7", "pickup", 1, None),
+        (2025, 3, "7", "pickup", 1, 5.0), (2025, 4, "7", "pickup", 1, None)], columns)
+    after = spark.createDataFrame([
+        (2025, 1, None, "pickup", 3, 9.001), (2025, 2, "7", "pickup", 1, 4.0),
+        (2025, 3, "7", "pickup", 1, 5.01), (2025, 4, "7", "pickup", 1, None), (2025, 5, None, "dropoff", 2, 8.0)], columns)
+    found = load_jobs.restated_months(before, after).orderBy("month").select(
+        "month", "trips_before", "trips_after", "amount_before", "amount_after")
+    assert [tuple(r) for r in found.collect()] == [
+        (2, 1, 1, None, 4.0), (3, 1, 1, 5.0, 5.01), (5, 0, 2, None, 8.0)]

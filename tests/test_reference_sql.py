@@ -4,12 +4,13 @@ on the data set with nulls, repeated rows and repeated keys."""
 import pytest
 
 from compare import compare, duck
-from meterlake.plans import landed_jobs, load_jobs, star_jobs
+from meterlake.plans import landed_jobs, load_jobs, report_jobs, star_jobs
 from meterlake.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {**{n: getattr(landed_jobs, n) for n in dir(landed_jobs)},
         **{n: getattr(star_jobs, n) for n in dir(star_jobs)},
-        **{n: getattr(load_jobs, n) for n in dir(load_jobs)}}
+        **{n: getattr(load_jobs, n) for n in dir(load_jobs)},
+        **{n: getattr(report_jobs, n) for n in dir(report_jobs)}}
 
 # Jobs that load a stored warehouse take longer; they run on the smallest set only.
 STORED = {

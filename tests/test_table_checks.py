@@ -51,10 +51,13 @@ def test_each_planted_defect_is_found(warehouse):
         "vendor_null": 1, "passenger_nonpositive": 1, "zone_untrimmed": 1,
         "payment_label_unlisted": 1, "total_negative": 1, "duplicate_trip_ids": 1,
         "duplicate_zone_ids": 1, "borough_null": 1,
-        "duplicate_date_keys": 1, "duplicate_location_keys": 1, "monthly_total_differs": 1,
+        "duplicate_date_keys": 1, "duplicate_location_keys": 1, "monthly_total_mismatch": 1,
     }
     damage("gold", "fact_trips", payment_type_key=None, trip_duration_seconds=-1)
     after = found(wh)
     assert (after["duplicate_trip_keys"], after["fact_missing_foreign_key"], after["negative_duration"]) == (1, 1, 1)
     # Both roles' monthly totals now disagree with the fact, beside the row that has no trips.
-    assert after["monthly_total_differs"] == 3
+    assert after["monthly_total_mismatch"] == 3
+    # A trip counts once, though both of its zones are gone from the dimension.
+    wh.replace_whole("gold", "dim_locations", wh.read("gold", "dim_locations").limit(0))
+    assert found(wh)["orphan_location_keys"] == wh.read("gold", "fact_trips").count()
