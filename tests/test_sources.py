@@ -7,6 +7,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterlake.plans.warehouse import HourlyLoader
@@ -14,7 +15,8 @@ from meterlake.session import run_dir
 from meterlake.sources import landing
 from meterlake.sources.tables import Warehouse
 from meterlake.sources.zones import read_zone_csv
-from meterlake.streaming.ingest import stream_bronze
+from meterlake.streaming.ingest import stream_bronze, stream_star_refresh
+from rows import zones
 
 UTC = dt.timezone.utc
 
@@ -151,3 +153,42 @@ def test_streamed_files_equal_a_batch_load_and_restart_stores_nothing_twice(spar
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     stream_bronze(HourlyLoader(streamed), root, checkpoint).awaitTermination()
     assert streamed.read("bronze", "green_tripdata").count() == 3
+
+
+class FailsOnce(HourlyLoader):
+    """Stops its second batch once, after all tables but the monthly one are written."""
+
+    batches = 0
+
+    def load_monthly(self, changed_daily):
+        self.batches += 1
+        if self.batches == 2:
+            raise RuntimeError("stopped for the test")
+        super().load_monthly(changed_daily)
+
+
+def test_stream_retries_a_failed_batch_and_equals_a_batch_load(spark):
+    root = landing_folder()
+    zone_rows = zones(spark, [(i, "Northmoor", f"Zone {i}", "Boro Zone") for i in (5, 6, 7, 8)])
+    at = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    streamed, loaded = (Warehouse(spark, run_dir(spark, "warehouse")) for _ in range(2))
+    for wh in (streamed, loaded):
+        wh.create_layer_tables()
+    loader = FailsOnce(streamed)
+
+    def run():
+        stream_star_refresh(
+            loader, root, f"{streamed.root}/_stream_checkpoint", zone_rows, at, max_files_per_trigger=1
+        ).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    # The older file and one of the two newer ones are in; the last waits.
+    assert streamed.read("bronze", "green_tripdata").count() == 2
+    run()
+    HourlyLoader(loaded).refresh(landing.read_landing_folders(spark, root), zones=zone_rows, zones_at=at)
+    for layer, table in [("bronze", "green_tripdata"), ("silver", "green_tripdata"), ("gold", "fact_trips"),
+                         ("gold", "fact_zone_daily_metrics"), ("gold", "fact_zone_monthly_metrics")]:
+        a, b = streamed.read(layer, table), loaded.read(layer, table)
+        assert a.count() == b.count() > 0
+        assert a.exceptAll(b).count() == 0, table
