@@ -22,7 +22,6 @@ from meterlake.plans import layers
 from meterlake.sources.tables import Warehouse
 
 
-
 def latest_wins(scope: DataFrame, src: DataFrame, key: str) -> DataFrame:
     """Merge stored and incoming versions: the later stamp wins; on an equal
     stamp the incoming row wins, as it was chosen among every row of that
@@ -97,6 +96,14 @@ class HourlyLoader:
         )
         return src
 
+    def stored_versions(self, src: DataFrame) -> DataFrame:
+        """Silver's rows of the trips of ``src``, as far as they carry one of its
+        ingestion dates; only those partitions are read. A trip missing here had
+        a later version already, which its own load carries to the fact."""
+        days = [r[0] for r in src.select("ingestion_date").distinct().collect()]
+        silver = self.wh.read("silver", "green_tripdata").filter(F.col("ingestion_date").isin(days))
+        return silver.join(src.select("trip_id"), ["trip_id"], "left_semi").select(*silver.columns)
+
     # -- gold ---------------------------------------------------------------
 
     def load_dimensions(self, changed_silver: DataFrame) -> None:
@@ -117,12 +124,13 @@ class HourlyLoader:
         rows."""
         fact = self.wh.read("gold", "fact_trips")
         mark = incremental.high_water_mark_value(fact, "ingestion_ts", S.EPOCH_STAMP)
-        stored = self.wh.read("silver", "green_tripdata")
-        silver = incremental.since_watermark(stored, "ingestion_ts", mark)
+        # The date partition column prunes partitions older than the mark.
+        recent = self.wh.read("silver", "green_tripdata").filter(F.col("ingestion_date") >= F.to_date(F.lit(mark)))
+        silver = incremental.since_watermark(recent, "ingestion_ts", mark)
         if changed_silver is not None:
-            late = stored.filter(F.col("ingestion_ts") < F.lit(mark)).join(
-                changed_silver.select("trip_id"), ["trip_id"], "left_semi")
-            silver = silver.unionByName(late.select(*silver.columns))
+            before_mark = F.col("ingestion_ts") < F.lit(mark)
+            late = self.stored_versions(changed_silver.filter(before_mark)).filter(before_mark)
+            silver = silver.unionByName(late)
         rows = self.wh.stage(
             layers.fact_trips(silver, self.wh.read("gold", "dim_locations"), self.wh.read("gold", "dim_payments"))
         )

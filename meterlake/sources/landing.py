@@ -136,13 +136,25 @@ def layout_schema(legacy: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-# The year of arrival decides the layout, whatever a file is called.
+# Files of the older layout arrived before 2025, or late under a name that tells
+# them apart. Any other Parquet file has the current layout.
 CURRENT_LAYOUT_SINCE = 2025
-LEGACY_YEARS = "{1[0-9][0-9][0-9],200[0-9],201[0-9],202[0-4]}"
+OLDER_LAYOUT_FILE = r"/raw/(1\d{3}|20[01]\d|202[0-4])/\d{2}/\d{2}/\d{2}/[^/]+$|/tripdata-v1-[^/]+$"
 CURRENT_YEARS = "{202[5-9],20[3-9][0-9],2[1-9][0-9][0-9]}"
 TRIP_FILES = "*.parquet"
 
 
+def year_folders(legacy: bool) -> str:
+    """Glob of the year folders that may hold files of a layout."""
+    return "*" if legacy else CURRENT_YEARS
+
+
+def of_layout(files: DataFrame, legacy: bool) -> DataFrame:
+    """Only the files of one layout; Spark leaves the others unopened."""
+    older = F.col("_metadata.file_path").rlike(OLDER_LAYOUT_FILE)
+    return files.filter(older if legacy else ~older)
+
+
 def _with_file_columns(df: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     rel = F.regexp_extract(path, r"(raw/\d{4}/\d{2}/\d{2}/\d{2}/[^/]+)$", 1)
@@ -160,16 +172,15 @@ def read_landing_folders(
     root = root.rstrip("/")
     hours = None if hours is None else list(hours)
     frames = []
-    for legacy, years in ((True, LEGACY_YEARS), (False, CURRENT_YEARS)):
+    for legacy in (True, False):
         if hours is None:
-            folders = [f"{root}/raw/{years}/*/*/*"]
+            folders = [f"{root}/raw/{year_folders(legacy)}/*/*/*"]
         else:
-            folders = [f"{root}/{hour_prefix(h)}" for h in hours
-                       if (h.year < CURRENT_LAYOUT_SINCE) == legacy]
+            folders = [f"{root}/{hour_prefix(h)}" for h in hours if legacy or h.year >= CURRENT_LAYOUT_SINCE]
         folders = [p for p in folders if path_exists(spark, p)]
         reader = spark.read.schema(layout_schema(legacy)).option("pathGlobFilter", TRIP_FILES)
         if folders:
-            frames.append(_with_file_columns(reader.parquet(*folders)))
+            frames.append(_with_file_columns(of_layout(reader.parquet(*folders), legacy)))
         else:
             frames.append(spark.createDataFrame([], layout_schema(legacy)).withColumn(
                 S.SOURCE_FILE, F.lit(None).cast("string")).withColumn(
