@@ -146,6 +146,45 @@ def test_language_model_beats_single_words(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_spelling_counts_for_frequent_words_too(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join("".join(rng.choice(["th", "ing", "er", "an"], 3)) for _ in range(40)) for _ in range(200)]
+    texts = [t + " thinganing xqzkvjwpyb" for t in texts] + ["thinganing", "xqzkvjwpyb"]
+    texts = [t.replace("thinganing ", "", t.count("thinganing ") - 1) for t in texts]
+    train = Counter(w for t in texts[:200] for w in t.split())
+    assert train["thinganing"] == train["xqzkvjwpyb"] == 200
+    out = {r["id"]: r["score"] for r in context_mixing.score_texts(
+        table(spark, texts), F.col("doc_id") >= 200).collect()}
+    # Their counts are the same; only the bits of their spelling tell them apart.
+    assert out[200] != pytest.approx(out[201], abs=1e-4)
+
+
+def test_word_trees_count_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "CHUNK_WORDS", 5)
+    rng = np.random.default_rng(5)
+    words = sorted({bytes(rng.choice([1, 97, 98, 200], rng.integers(1, 7)).astype(np.uint8)) for _ in range(300)})
+    counts = rng.integers(0, 4, (len(words), context_mixing.GROUPS))
+    vocabulary = spark.createDataFrame(
+        [(bytearray(w), c.tolist()) for w, c in zip(words, counts)], "token binary, counts array<bigint>")
+    bits = lambda w: "".join(f"{b:08b}" for b in w + b" ")
+    # Small batches, so that there are many stretches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        rows = context_mixing._with_outside(context_mixing._alphabetic(vocabulary, len(words))).toArrow()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) > 20
+    seen = []
+    for batch in rows.to_batches():
+        for tokens, _, tree in context_mixing._trees(batch):
+            seen += tokens
+            for i, word in enumerate(tokens):
+                expected = [counts[[bits(w).startswith(bits(word)[:d]) for w in words]].sum(axis=0)
+                            for d in range(0, len(bits(word)) + 1, 3)]
+                assert (tree.path(i, len(word))[::3] == expected).all()
+    assert sorted(seen) == words
+
+
 def test_secret_spans_equal_plain_search(spark):
     # Made-up credentials for the test.
     texts = [
