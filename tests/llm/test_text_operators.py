@@ -159,6 +159,18 @@ def test_spelling_counts_for_frequent_words_too(spark):
     assert out[200] != pytest.approx(out[201], abs=1e-4)
 
 
+def test_listed_and_joined_words_score_alike(spark, monkeypatch):
+    rows = [(i, "the cat and the dog " * 3, "en") for i in range(30)]
+    rows += [(i, "der hund und die katze " * 2, "de") for i in range(30, 40)]
+    rows += [(i, w, None) for i, w in enumerate(["the", "hund", "katze", "dog"], 40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    score = lambda: {r["id"]: r["score"] for r in context_mixing.score_texts(
+        docs, F.col("doc_id") >= 40, F.col("lang")).where("held_out").collect()}
+    listed = score()
+    monkeypatch.setattr(context_mixing, "FREQUENT_WORDS", 0)
+    assert score() == pytest.approx(listed, abs=1e-4)
+
+
 def test_word_trees_count_across_stretches(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "CHUNK_WORDS", 5)
     rng = np.random.default_rng(5)
