@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # A line is boilerplate on more than this share of a host's pages ...
 MAX_SHARE = 0.05
-# ... and on this many pages at least, so that a host of a few pages keeps its text.
+# ... and on this many pages at least, so that a host of a few pages keeps its text ...
 MIN_PAGES = 5
+# ... unless it stands on this share of them, and on two pages at least.
+HIGH_SHARE = 0.5
 
 _HIDDEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
 _BREAK = r"(?i)</?(?:p|div|br|li|ul|ol|tr|td|th|table|h[1-6]|nav|article|section|header|footer|title|pre|blockquote)\b[^>]*>"
@@ -64,9 +66,10 @@ def drop_boilerplate_lines(pages: DataFrame, host: Column, text_col: str = "text
     totals = rows.groupBy("host").agg(F.count_distinct("text_key").alias("pages"))
     frequent = (
         lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("on_pages"))
-        .where(F.col("on_pages") >= min_pages)
+        .where(F.col("on_pages") >= min(2, min_pages))
         .join(totals, "host")
-        .where(F.col("on_pages") > max_share * F.col("pages"))
+        .where((F.col("on_pages") > max_share * F.col("pages"))
+               & ((F.col("on_pages") >= min_pages) | (F.col("on_pages") >= HIGH_SHARE * F.col("pages"))))
         .select("host", "line")
     )
     dropped = (

@@ -48,6 +48,12 @@ def test_boilerplate_goes_from_its_host_only(spark):
                      40: "menu\nother", 41: "menu\nother", 42: None, 43: ""}
 
 
+def test_small_hosts_lose_lines_of_half_their_pages(spark):
+    texts = ["menu\none\n(c) shop", "menu\ntwo\n(c) shop", "three\n(c) shop", "four", "only\npage"]
+    out = line_dedup.drop_boilerplate_lines(table(spark, texts, ["a"] * 4 + ["b"]), F.col("source"))
+    assert [r["text"] for r in out.orderBy("doc_id").collect()] == ["one", "two", "three", "four", "only\npage"]
+
+
 def test_copies_do_not_make_a_page_boilerplate(spark):
     docs = table(spark, ["one long text"] * 50 + [f"page {i}" for i in range(30)])
     out = line_dedup.drop_boilerplate_lines(docs, F.col("source"), max_share=0.2, min_pages=2)
