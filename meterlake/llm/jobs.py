@@ -6,18 +6,21 @@ page or vector.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import (
-    context_mixing, embedding_dedup, line_dedup, order_minhash, repeats, secret_scan,
-    simhash, source_mixing, toxicity)
+    context_mixing, embedding_dedup, line_dedup, order_minhash, phrases, repeats, secret_scan,
+    simhash, source_mixing, toxicity, vector_codes)
 from meterlake.llm.bpe import Tokenizer
 from meterlake.llm.common import documents, stored
+from meterlake.llm.pieces import PieceTokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 SIMHASH_WORDS = 3
 # Label columns in the order in which the chain predicts them.
 LABEL_CATEGORIES = ("quality", "toxic")
@@ -131,3 +134,31 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score(docs.select("doc_id", "text"), chain).select(
         "doc_id", *[F.col(f"toxicity.{c}").alias(f"p_{c}") for c in LABEL_CATEGORIES],
         (F.col("toxicity.toxic") >= toxicity.THRESHOLD).alias("toxic"))
+
+
+def vector_code_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compressed codes of all embeddings, with their errors alone and summed over each label."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    coded, codebooks = vector_codes.product_codes(vectors)
+    # Stored, as it is read for the labels' sums as well.
+    coded = stored(coded, "vector-codes")
+    sums = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.array_join(F.transform("entries", lambda e: F.lpad(F.hex(e), 2, "0")), "")).alias("code"),
+        "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece token counts of all documents, with digests of the ids and of the
+    text they decode to."""
+    tokenizer = PieceTokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+    return documents(spark, sf_dir).select("doc_id", tokenizer.round_trip(F.col("text")).alias("t")).select(
+        "doc_id", (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of each language in all documents."""
+    return phrases.collocations(documents(spark, sf_dir))
