@@ -1,8 +1,8 @@
 """Byte-pair encoding that reuses what documents share, and decoding.
 
 A text is cut where a rolling hash of its last bytes says so, which puts the
-cuts at the same places in every copy of a passage. Each distinct chunk is
-encoded once by a worker and looked up after that. Where two chunks meet, the
+cuts at the same places in every copy of a passage. A worker keeps the tokens of
+a chunk that it meets again and looks them up after that. Where two chunks meet, the
 words around the cut are encoded again, over a widening stretch, until the
 result agrees with both chunks; the outcome is exactly the encoding of the
 whole text. No text is shuffled for it.
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 # Chunks are about this long on average (a power of two).
 CHUNK_BYTES = 4096
-# A worker forgets its oldest chunks beyond this many bytes of text.
-REMEMBERED_BYTES = 48 << 20
+# A worker forgets its oldest shared chunks beyond this many bytes of text, and which
+# chunks it has met at all beyond this many.
+REMEMBERED_BYTES = 16 << 20
+MET_CHUNKS = 1 << 18
 # The split rule of byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
@@ -58,6 +60,7 @@ class ChunkEncoder:
         pieces = {i: b for b, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
         self._pieces = pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.binary())
         self._lengths = np.array([len(pieces.get(i, b"")) for i in range(len(self._pieces))])
+        self._met: set[int] = set()
         self._known: dict[bytes, np.ndarray] = {}
         self._known_bytes = 0
 
@@ -67,7 +70,14 @@ class ChunkEncoder:
     def _chunk(self, text: bytes) -> np.ndarray:
         ids = self._known.get(text)
         if ids is None:
-            ids = self._known[text] = self._plain(text)
+            ids = self._plain(text)
+            digest = hash(text)
+            if digest not in self._met:  # most chunks never come again
+                if len(self._met) >= MET_CHUNKS:
+                    self._met.clear()
+                self._met.add(digest)
+                return ids
+            self._known[text] = ids
             self._known_bytes += len(text)
             while self._known_bytes > REMEMBERED_BYTES:
                 oldest = next(iter(self._known))
@@ -148,6 +158,12 @@ class ChunkEncoder:
         return pc.binary_join(whole, b"")[0].as_py().decode(errors="replace")
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    values = np.concatenate(rows).astype(np.int32) if rows else np.empty(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
 @lru_cache(maxsize=2)
 def _encoder(name: str) -> ChunkEncoder:
     with open(SparkFiles.get(name), encoding="utf-8") as f:
@@ -168,13 +184,25 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
             encoder = _encoder(name)
-            rows = [encoder.encode(t.as_py() or "") for t in texts]
-            offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            values = np.concatenate(rows).astype(np.int32) if rows else np.empty(0, np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+            return _lists([encoder.encode(t.as_py() or "") for t in texts])
 
         return ids(text.cast("string"))
 
+    def round_trip(self, text: Column) -> Column:
+        """struct<ids, decoded>: the text's token ids and the text that they decode to,
+        in one pass over the text; none and empty for a null or empty text."""
+        name = self._name
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def ids_and_text(texts: pa.Array) -> pa.Array:
+            encoder = _encoder(name)
+            rows = [encoder.encode(t.as_py() or "") for t in texts]
+            return pa.StructArray.from_arrays(
+                [_lists(rows), pa.array([encoder.decode(pa.array(r)) for r in rows], pa.string())],
+                ["ids", "decoded"])
+
+        return ids_and_text(text.cast("string"))
+
     def decode(self, token_ids: Column) -> Column:
         """The text of token ids, special tokens written out; empty for null."""
         name = self._name

@@ -43,11 +43,11 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return (
         documents(spark, sf_dir)
-        .select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+        .select("doc_id", tokenizer.round_trip(F.col("text")).alias("t"))
         .select(
-            "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-            F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-            F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+            "doc_id", F.size("t.ids").cast("bigint").alias("n_tokens"),
+            F.sha2(F.array_join("t.ids", ","), 256).alias("ids_sha256"),
+            F.sha2("t.decoded", 256).alias("decoded_sha256"))
     )
 
 
