@@ -49,9 +49,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    return encoded.withColumn(
-        "exact", tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit("")))
+    encoded = docs.select("*", tokenizer.round_trip(F.col("text")).alias("_trip"))
+    return encoded.select(
+        *docs.columns, F.col("_trip.ids").alias("token_ids"),
+        (F.col("_trip.decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [
