@@ -140,3 +140,12 @@ def code_value_inventory(bronze: DataFrame) -> DataFrame:
         .groupBy("e.column_name", "e.text_value", "e.numeric_value")
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
     )
+
+
+def content_digest(df: DataFrame) -> DataFrame:
+    """One row (row_count, digest) that any order and partitioning of the same rows gives.
+    Doubles count to four places, as sums may differ beyond them."""
+    values = [F.round(f.name, 4) if f.dataType.simpleString() == "double" else F.col(f.name) for f in df.schema]
+    # The hash passes over NULLs, so where they are counts as well.
+    row = F.xxhash64(*values, *[F.col(c).isNull() for c in df.columns])
+    return df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(row.cast("decimal(38,0)")).alias("digest"))

@@ -75,13 +75,9 @@ def daily_dropoff_metrics(fact: DataFrame) -> DataFrame:
     ).agg(*zone_measures())
 
 
-def daily_zone_metrics(fact: DataFrame, floor: dt.date | None) -> DataFrame:
-    """Pickup and dropoff rows of the daily zone table in one aggregation.
-
-    Each fact row is read once and yields one row per role, so the fact is
-    scanned and shuffled once instead of twice. Only trips whose pickup date is
-    strictly after ``floor`` count. A NULL location key is its own group.
-    """
+def _by_role(fact: DataFrame, floor: dt.date | None, *keep: str) -> DataFrame:
+    """One row per fact row and role, so that the fact is scanned and shuffled once.
+    Only trips whose pickup date is strictly after ``floor`` count."""
     f = _with_pickup_date(fact)
     if floor is not None:
         f = f.filter(F.col("pickup_date") > F.lit(floor))
@@ -99,21 +95,56 @@ def daily_zone_metrics(fact: DataFrame, floor: dt.date | None) -> DataFrame:
             ),
         )
     )
-    exploded = f.select(
-        "pickup_date",
+    return f.select(
+        *keep,
+        F.col("pickup_date").alias("full_date"),
         "fare_amount",
         "tip_amount",
         "total_amount",
         "trip_duration_seconds",
         "trip_distance",
         roles.alias("r"),
-    ).filter(F.col("r.date_key").isNotNull())
-    return exploded.groupBy(
-        F.col("r.date_key").alias("date_key"),
-        F.col("pickup_date").alias("full_date"),
-        F.col("r.location_key").alias("location_key"),
-        F.col("r.location_role").alias("location_role"),
-    ).agg(*zone_measures())
+    ).select("*", "r.*").drop("r").filter(F.col("date_key").isNotNull())
+
+
+DAILY_KEYS = ["date_key", "full_date", "location_key", "location_role"]
+
+
+def daily_zone_metrics(fact: DataFrame, floor: dt.date | None) -> DataFrame:
+    """Pickup and dropoff rows of the daily zone table in one aggregation. A NULL
+    location key is its own group."""
+    return _by_role(fact, floor).groupBy(*DAILY_KEYS).agg(*zone_measures())
+
+
+def daily_zone_parts(fact: DataFrame, floor: dt.date | None) -> DataFrame:
+    """What each ingestion date adds to the daily zone rows: sums, and for the means
+    exact totals with the number of values behind them."""
+    exact = lambda c: F.col(c).try_cast(_EXACT)
+    return _by_role(fact, floor, "ingestion_date").groupBy("ingestion_date", *DAILY_KEYS).agg(
+        F.sum("fare_amount").alias("total_fare_amount"),
+        F.sum("tip_amount").alias("total_tip_amount"),
+        F.sum("total_amount").alias("total_amount"),
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum(exact("trip_duration_seconds")).alias("duration_total"),
+        F.count(exact("trip_duration_seconds")).alias("duration_count"),
+        F.sum(exact("trip_distance")).alias("distance_total"),
+        F.count(exact("trip_distance")).alias("distance_count"),
+    )
+
+
+def daily_from_parts(parts: DataFrame) -> DataFrame:
+    """The daily zone rows that the parts of all ingestion dates add up to."""
+
+    def mean(of: str) -> Column:
+        total, n = F.sum(f"{of}_total").cast("decimal(34,6)"), F.sum(f"{of}_count")
+        return F.when(n > 0, F.round(total / n.cast("decimal(20,0)"), 2)).cast("double")
+
+    sums = ["total_fare_amount", "total_tip_amount", "total_amount", "total_trips"]
+    return parts.groupBy(*DAILY_KEYS).agg(
+        *[F.sum(c).alias(c) for c in sums],
+        mean("duration").alias("average_trip_duration"),
+        mean("distance").alias("average_trip_distance"),
+    )
 
 
 def monthly_zone_metrics(daily: DataFrame) -> DataFrame:

@@ -14,11 +14,13 @@ per key and recomputes what a batch touches.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import schemas as S
+from meterlake.operators.audit import content_digest
 from meterlake.plans import inputs
 from meterlake.plans.table_checks import check_warehouse
 from meterlake.plans.warehouse import HourlyLoader
@@ -194,9 +196,13 @@ def arrival_hour_replay(
     hour: dt.datetime = dt.datetime(2025, 6, 15, 12, tzinfo=UTC),
 ) -> DataFrame:
     """Load everything, then load ``hour`` again with its original stamp, and
-    return silver, which the replay must leave as it was."""
+    return silver. Fails if the replay has changed any table."""
     wh = load_all(spark, data_dir)
+    before = table_digests(wh)
     replay_hour(HourlyLoader(wh), spark, data_dir, hour)
+    changed = [name for name, digest in table_digests(wh).items() if digest != before[name]]
+    if changed:
+        raise RuntimeError(f"loading {hour} again changed {', '.join(changed)}")
     return wh.read("silver", "green_tripdata").select(
         "trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id",
         "dropoff_location_id", "passenger_count", "passenger_count_status", "trip_distance",
@@ -218,8 +224,8 @@ def hourly_refresh_all(
     data_dir: str,
     hour: dt.datetime = dt.datetime(2025, 6, 15, 12, tzinfo=UTC),
 ) -> DataFrame:
-    """Load the hours before ``hour``, then carry the files listed in
-    ``hour``'s folder through all ten tables; report each table's row count."""
+    """Load the hours before ``hour``, then carry the files listed in ``hour``'s
+    folder through all ten tables; one row says what this load did."""
     wh = new_warehouse(spark)
     loader = HourlyLoader(wh)
     raw = inputs.landed(spark, data_dir)
@@ -230,8 +236,12 @@ def hourly_refresh_all(
         F.col("object_path").alias(S.SOURCE_FILE)
     )
     batch = raw.filter(F.col(S.ARRIVAL_HOUR) == F.lit(hour)).join(files, [S.SOURCE_FILE], "left_semi")
-    loader.refresh(batch, zones=zones, zones_at=hour)
-    return table_counts(wh)
+    report = loader.refresh(batch, zones=zones, zones_at=hour)
+    return spark.createDataFrame(
+        [(hour, report.rows_landed, report.rows_kept, report.rows_rejected, report.silver_inserted,
+          report.silver_updated, report.fact_inserted, report.fact_updated)],
+        f"{S.ARRIVAL_HOUR} TIMESTAMP, rows_landed BIGINT, rows_kept BIGINT, rows_rejected BIGINT, "
+        "silver_inserted BIGINT, silver_updated BIGINT, fact_inserted BIGINT, fact_updated BIGINT")
 
 
 def outage_catch_up(
@@ -279,16 +289,10 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
         | F.coalesce(F.abs(a - b) >= 0.005, F.lit(False)))
 
 
-def table_counts(wh: Warehouse) -> DataFrame:
-    parts = []
-    for layer, tables in S.LAYER_TABLES.items():
-        for table in tables:
-            parts.append(
-                wh.read(layer, table).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-                    F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def table_digests(wh: Warehouse) -> dict[str, tuple]:
+    """Row count and digest of each of the ten tables, by layer and name."""
+    parts = [
+        content_digest(wh.read(layer, table)).select(F.lit(f"{layer}.{table}").alias("name"), "row_count", "digest")
+        for layer, tables in S.LAYER_TABLES.items() for table in tables
+    ]
+    return {name: tuple(rest) for name, *rest in reduce(DataFrame.unionByName, parts).collect()}

@@ -10,13 +10,16 @@ is idempotent, so replaying a batch with its original stamp changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import schemas as S
-from meterlake.functions import keys
-from meterlake.operators import audit, incremental
+from meterlake.functions import cleaning, keys
+from meterlake.operators import audit, incremental, metrics
 from meterlake.operators.relational import latest_per_key
 from meterlake.plans import layers
 from meterlake.sources.tables import Warehouse
@@ -34,6 +37,31 @@ def latest_wins(scope: DataFrame, src: DataFrame, key: str) -> DataFrame:
     return latest_per_key(both, [key], order).drop("_incoming")
 
 
+def side_by_side(*loads: Callable[[], object]) -> None:
+    """Run loads of different tables at the same time; the small jobs of an hourly load
+    leave most of a cluster idle."""
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        for done in [pool.submit(load) for load in loads]:
+            done.result()
+
+
+@dataclass
+class LoadReport:
+    """What one load did, counted while its tables were written. Trips of earlier hours
+    that a load reads again do not count."""
+
+    rows_landed: int = 0
+    rows_kept: int = 0
+    silver_inserted: int = 0
+    silver_updated: int = 0
+    fact_inserted: int = 0
+    fact_updated: int = 0
+
+    @property
+    def rows_rejected(self) -> int:
+        return self.rows_landed - self.rows_kept
+
+
 class HourlyLoader:
     """Loads batches into a ``Warehouse``."""
 
@@ -41,6 +69,9 @@ class HourlyLoader:
         self.wh = warehouse
         self.spark: SparkSession = warehouse.spark
         self.daily_floor = daily_floor
+        self.report = LoadReport()
+        # First and last stamp of the batch that is being loaded.
+        self._stamps: tuple = (None, None)
 
     # -- bronze -------------------------------------------------------------
 
@@ -53,12 +84,11 @@ class HourlyLoader:
         its rejected rows to the quarantine beside it."""
         stamp = F.lit(at).cast("timestamp") if at is not None else F.col(S.ARRIVAL_HOUR)
         rows = layers.bronze_trips(raw, at, keep=(S.SOURCE_FILE,))
-        self.wh.append_files(
-            "bronze", "green_tripdata", rows.withColumn("ingestion_date", F.to_date("ingestion_ts"))
-        )
+        loads = [("green_tripdata", rows.withColumn("ingestion_date", F.to_date("ingestion_ts")))]
         if quarantine:
             rejected = audit.rejected_trip_rows(raw).withColumn("ingestion_date", F.to_date(stamp))
-            self.wh.append_files("bronze", "rejected_trips", rejected)
+            loads.append(("rejected_trips", rejected))
+        side_by_side(*[lambda t=table, r=rows: self.wh.append_files("bronze", t, r) for table, rows in loads])
 
     # -- silver -------------------------------------------------------------
 
@@ -70,8 +100,7 @@ class HourlyLoader:
         """Bronze rows stamped at or after silver's latest stamp, reduced to
         the latest valid version of each trip. ``batch(ingestion_ts)`` adds the
         stamps of a batch, which may be a late or replayed hour."""
-        silver = self.wh.read("silver", "green_tripdata")
-        mark = incremental.high_water_mark_value(silver, "ingestion_ts", S.EPOCH_STAMP)
+        mark = self.wh.high_water_mark("silver", "green_tripdata", "ingestion_ts", S.EPOCH_STAMP)
         if bronze is None:
             stored = self.wh.read("bronze", "green_tripdata", with_storage_columns=True)
             # The date partition column prunes partitions older than the mark.
@@ -90,12 +119,51 @@ class HourlyLoader:
     def load_silver_trips(self, src: DataFrame | None = None) -> DataFrame:
         """Upsert the batch's trip versions into silver; returns them."""
         # Staged once: the upsert and the dimension loads read it again.
-        src = self.wh.stage(self.silver_source() if src is None else src)
-        self.wh.upsert_partitions(
-            "silver", "green_tripdata", lambda scope, s: latest_wins(scope, s, "trip_id"), src, ["trip_id"]
+        src, own = self._stage_trips(self.silver_source() if src is None else src)
+        trips = src.select("trip_id", F.to_date("pickup_datetime").alias("pickup_date"), "ingestion_date")
+        earlier = self._stored_dates(trips)
+        # Noted before the trips move, so that a load which stops here misses none of them.
+        self._note_dates(trips)
+        _, _, inserted = self.wh.upsert_partitions(
+            "silver", "green_tripdata", lambda scope, s: latest_wins(scope, s, "trip_id"), src, ["trip_id"], earlier
         )
+        self.report.silver_inserted, self.report.silver_updated = inserted, own - inserted
         return src
 
+    def _stage_trips(self, trips: DataFrame) -> tuple[DataFrame, int]:
+        """The staged rows, and how many of them carry a stamp of the current batch."""
+        seen = Observation()
+        own = F.count_if(F.col("ingestion_ts").between(*map(F.lit, self._stamps)))
+        staged = self.wh.stage(trips.observe(seen, own.alias("own")))
+        return staged, seen.get["own"]
+
+    def _known_dates(self, trips: DataFrame) -> DataFrame | None:
+        """Entries of the date index for the pickup dates of ``trips``; only the months of
+        those dates are read. None if it has none of them."""
+        days = [r[0] for r in trips.select("pickup_date").distinct().collect()]
+        months = {day.replace(day=1) for day in days} & set(self.wh.partition_dates("silver", "trip_dates"))
+        if not months:
+            return None
+        index = self.wh.read("silver", "trip_dates", with_storage_columns=True)
+        return index.filter(F.col("pickup_month").isin(sorted(months)) & F.col("pickup_date").isin(sorted(days)))
+
+    def _stored_dates(self, trips: DataFrame) -> list[dt.date]:
+        """Ingestion dates under which versions of ``trips(trip_id, pickup_date)`` may be
+        stored. A trip's id contains its pickup time, so its pickup date never changes."""
+        known = self._known_dates(trips)
+        if known is None:
+            return []
+        dates = known.join(trips.select("trip_id"), ["trip_id"], "left_semi").select("ingestion_date").distinct()
+        return [r[0] for r in dates.collect()]
+
+    def _note_dates(self, trips: DataFrame) -> None:
+        """Add the trips' ingestion dates to the index, as far as it lacks them."""
+        known = self._known_dates(trips)
+        if known is not None:
+            trips = self.wh.stage(trips.join(
+                known.select("trip_id", "ingestion_date"), ["trip_id", "ingestion_date"], "left_anti"))
+        self.wh.append("silver", "trip_dates", trips.withColumn("pickup_month", F.trunc("pickup_date", "month")))
+
     def stored_versions(self, src: DataFrame) -> DataFrame:
         """Silver's rows of the trips of ``src``, as far as they carry one of its
         ingestion dates; only those partitions are read. A trip missing here had
@@ -109,9 +177,11 @@ class HourlyLoader:
     def load_dimensions(self, changed_silver: DataFrame) -> None:
         """Insert unseen dates, payment labels and zones. Feeding only the
         batch's trips gives the same rows as rescanning all of silver."""
-        self.wh.insert_new("gold", "dim_dates", layers.dim_dates(changed_silver), ["date_key"])
-        self.wh.insert_new("gold", "dim_payments", layers.dim_payments(changed_silver), ["payment_type"])
-        self.load_locations()
+        side_by_side(
+            lambda: self.wh.insert_new("gold", "dim_dates", layers.dim_dates(changed_silver), ["date_key"]),
+            lambda: self.wh.insert_new("gold", "dim_payments", layers.dim_payments(changed_silver), ["payment_type"]),
+            self.load_locations,
+        )
 
     def load_locations(self) -> None:
         """Insert silver's zones that the location dimension lacks."""
@@ -122,8 +192,7 @@ class HourlyLoader:
         """Upsert facts for silver rows stamped at or after the fact's latest
         stamp, and for the trips of ``changed_silver``; returns the changed fact
         rows."""
-        fact = self.wh.read("gold", "fact_trips")
-        mark = incremental.high_water_mark_value(fact, "ingestion_ts", S.EPOCH_STAMP)
+        mark = self.wh.high_water_mark("gold", "fact_trips", "ingestion_ts", S.EPOCH_STAMP)
         # The date partition column prunes partitions older than the mark.
         recent = self.wh.read("silver", "green_tripdata").filter(F.col("ingestion_date") >= F.to_date(F.lit(mark)))
         silver = incremental.since_watermark(recent, "ingestion_ts", mark)
@@ -131,30 +200,45 @@ class HourlyLoader:
             before_mark = F.col("ingestion_ts") < F.lit(mark)
             late = self.stored_versions(changed_silver.filter(before_mark)).filter(before_mark)
             silver = silver.unionByName(late)
-        rows = self.wh.stage(
+        rows, own = self._stage_trips(
             layers.fact_trips(silver, self.wh.read("gold", "dim_locations"), self.wh.read("gold", "dim_payments"))
         )
-        self.wh.upsert_partitions(
+        trips = rows.select(F.col("trip_key").alias("trip_id"), keys.date_of_key("pickup_date_key").alias("pickup_date"))
+        content, dates, inserted = self.wh.upsert_partitions(
             "gold",
             "fact_trips",
             lambda scope, s: incremental.upsert_by_key(scope, s, ["trip_key"]),
             rows,
             ["trip_key"],
+            self._stored_dates(trips),
         )
+        self.report.fact_inserted, self.report.fact_updated = inserted, own - inserted
+        self._store_daily_parts(content, dates)
         return rows
 
+    def _store_daily_parts(self, content: DataFrame, dates: list[dt.date]) -> None:
+        """Replace what the ingestion dates ``dates`` add to the daily zone rows, given the
+        fact's rows of those dates."""
+        months = sorted({date.replace(day=1) for date in dates})
+        stored = self.wh.read("gold", "daily_zone_parts", with_storage_columns=True).filter(
+            F.col("ingestion_month").isin(months) & ~F.col("ingestion_date").isin(dates))
+        parts = metrics.daily_zone_parts(content, self.daily_floor).withColumn(
+            "ingestion_month", F.trunc("ingestion_date", "month"))
+        staged = self.wh.stage(stored.unionByName(parts.select(*stored.columns)))
+        self.wh.replace_partitions("gold", "daily_zone_parts", staged, months)
+
     def load_daily(self, changed_fact: DataFrame) -> DataFrame:
         """Replace the daily rows of every pickup date the changed facts touch.
 
         ``full_date`` is the pickup date in both roles, and a correction keeps
-        its pickup time, so a date's rows depend on that date's trips alone. Rows
-        whose key is gone, such as a zone that was unknown, go with them.
-        Returns the rows before and after."""
-        touched = changed_fact.select("pickup_date_key").distinct()
-        fact = self.wh.read("gold", "fact_trips").join(touched, ["pickup_date_key"], "left_semi")
-        src = self.wh.stage(layers.zone_daily_metrics(fact, self.daily_floor))
+        its pickup time, so a date's rows depend on that date's trips alone. They
+        are added up from what each ingestion date contributes; the fact itself is
+        not read. Rows whose key is gone, such as a zone that was unknown, go with
+        them. Returns the rows before and after."""
+        dates = changed_fact.select(keys.date_of_key("pickup_date_key").alias("full_date")).distinct()
+        parts = self.wh.read("gold", "daily_zone_parts").join(dates, ["full_date"], "left_semi")
+        src = self.wh.stage(metrics.daily_from_parts(parts))
         current = self.wh.read("gold", "fact_zone_daily_metrics")
-        dates = touched.select(keys.date_of_key("pickup_date_key").alias("full_date"))
         before = self.wh.stage(current.join(dates, ["full_date"], "left_semi").select(*current.columns))
         kept = current.join(dates, ["full_date"], "left_anti").select(*current.columns)
         self.wh.replace_whole("gold", "fact_zone_daily_metrics", kept.unionByName(src.select(*current.columns)))
@@ -192,16 +276,28 @@ class HourlyLoader:
         at=None,
         through: str = "monthly",
         quarantine: bool = True,
-    ) -> None:
+    ) -> LoadReport:
         """Carry one batch through all ten tables in dependency order, or up
-        to and including the step ``through``."""
+        to and including the step ``through``; returns what it did."""
+        self.report = LoadReport()
         try:
             self._refresh(raw, zones, zones_at, at, through, quarantine)
         finally:
             self.wh.release_staging()
+        return self.report
 
     def _refresh(self, raw, zones, zones_at, at, through, quarantine) -> None:
         last = self.STEPS.index(through)
+        # Staged once: its files are opened once, and every step reads the copy.
+        stamp = F.lit(at).cast("timestamp") if at is not None else F.col(S.ARRIVAL_HOUR)
+        kept = cleaning.valid_interval("lpep_pickup_datetime", "lpep_dropoff_datetime") & cleaning.paid_total_ok(
+            "payment_type", "total_amount")
+        seen = Observation()
+        raw = self.wh.stage(raw.observe(
+            seen, F.count(F.lit(1)).alias("landed"), F.count_if(kept).alias("kept"),
+            F.min(stamp).alias("first"), F.max(stamp).alias("last")))
+        self.report.rows_landed, self.report.rows_kept = seen.get["landed"], seen.get["kept"]
+        self._stamps = seen.get["first"], seen.get["last"]
         if zones is not None:
             self.load_bronze_zones(zones, zones_at or dt.datetime.now(dt.timezone.utc))
         self.load_bronze_trips(raw, at, quarantine)
@@ -209,7 +305,6 @@ class HourlyLoader:
             self.load_silver_zones()
         if last < 2:
             return
-        stamp = F.lit(at).cast("timestamp") if at is not None else F.col(S.ARRIVAL_HOUR)
         changed = self.load_silver_trips(self.silver_source(batch=raw.select(stamp.alias("ingestion_ts"))))
         if last >= 3:
             self.load_dimensions(changed)

@@ -192,13 +192,14 @@ _TYPES = {
     "TIMESTAMP_NTZ": T.TimestampNTZType(),
     "DATE": T.DateType(),
     "BOOLEAN": T.BooleanType(),
+    "DECIMAL(34,6)": T.DecimalType(34, 6),
 }
 
 
 def schema_of(columns: str) -> T.StructType:
     """StructType of a 'name TYPE, name TYPE' column list as written above."""
     fields = []
-    for item in columns.split(","):
+    for item in columns.split(", "):
         name, type_name = item.split()
         fields.append(T.StructField(name, _TYPES[type_name], True))
     return T.StructType(fields)

@@ -1,23 +1,25 @@
 """Scans of the landing area.
 
 Trip files land in ``raw/YYYY/MM/DD/HH/NAME.parquet``, the folder naming the
-UTC hour of arrival. Two physical layouts exist: the older one stores codes and
-counts as bigint and has no ``cbd_congestion_fee``; the current one stores ids
-as int. Spark cannot read an int64 file column as double, so each layout is
-read on its own, cast to one set of types, and the two are combined by name.
+UTC hour of arrival. Their physical layout differs: columns come and go, and a
+count may be an int, a bigint, a double or text. Spark reads files together only
+if their types agree, so files are grouped by the schema in their own footers,
+each group is read with it, cast to one set of types, and all are combined by name.
 
 Two shapes of landed data are supported:
 
 * *landed tables*: the rows of many landed files with their ``source_file``
   and ``arrival_hour`` columns (one table per layout);
-* *landing folders*: the files themselves under a landing root, read with a
-  declared schema per layout; the arrival hour comes from the file's folder.
+* *landing folders*: the files themselves under a landing root; the arrival hour
+  comes from the file's folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,52 +115,56 @@ def hour_prefix(hour: dt.datetime) -> str:
 # Landing folders on a file system
 
 
-def layout_schema(legacy: bool) -> T.StructType:
-    """Declared physical schema of one file layout."""
-    fields = []
-    for name in S.RAW_TRIP_COLUMNS:
-        if legacy and name == "cbd_congestion_fee":
-            continue
-        if name in S.TIME_COLUMNS:
-            t = T.TimestampNTZType()
-        elif name == "store_and_fwd_flag":
-            t = T.StringType()
-        elif legacy and name in (
-            "VendorID", "PULocationID", "DOLocationID", "RatecodeID",
-            "passenger_count", "payment_type", "trip_type",
-        ):
-            t = T.LongType()
-        elif name in S.ID_COLUMNS:
-            t = T.IntegerType()
-        else:
-            t = T.DoubleType()
-        fields.append(T.StructField(name, t, True))
-    return T.StructType(fields)
+# Rows that Spark's source of whole files gives; the content is never asked for.
+FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+TRIP_FILES = "*.parquet"
+FOOTER_READERS = 16
 
 
-# Files of the older layout arrived before 2025, or late under a name that tells
-# them apart. Any other Parquet file has the current layout.
-CURRENT_LAYOUT_SINCE = 2025
-OLDER_LAYOUT_FILE = r"/raw/(1\d{3}|20[01]\d|202[0-4])/\d{2}/\d{2}/\d{2}/[^/]+$|/tripdata-v1-[^/]+$"
-CURRENT_YEARS = "{202[5-9],20[3-9][0-9],2[1-9][0-9][0-9]}"
-TRIP_FILES = "*.parquet"
+def trip_file_paths(files: DataFrame) -> list[str]:
+    """Paths of the files of a listing that are not empty."""
+    return [r[0] for r in files.filter(F.col("length") > 0).select("path").collect()]
 
 
-def year_folders(legacy: bool) -> str:
-    """Glob of the year folders that may hold files of a layout."""
-    return "*" if legacy else CURRENT_YEARS
+def files_by_schema(spark: SparkSession, paths: Iterable[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Parquet files grouped by the schema in their footers."""
+    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop
 
+    def footer(path: str) -> str:
+        source = reader.util.HadoopInputFile.fromPath(
+            hadoop_path(spark, path)[1], spark.sparkContext._jsc.hadoopConfiguration())
+        opened = reader.ParquetFileReader.open(source)
+        try:
+            return opened.getFileMetaData().getSchema().toString()
+        finally:
+            opened.close()
 
-def of_layout(files: DataFrame, legacy: bool) -> DataFrame:
-    """Only the files of one layout; Spark leaves the others unopened."""
-    older = F.col("_metadata.file_path").rlike(OLDER_LAYOUT_FILE)
-    return files.filter(older if legacy else ~older)
+    groups: dict[str, list[str]] = {}
+    paths = list(paths)
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        for path, schema in zip(paths, pool.map(footer, paths)):
+            groups.setdefault(schema, []).append(_plain_path(path))
+    return [(spark.read.parquet(group[0]).schema, group) for group in groups.values()]
 
 
-def _with_file_columns(df: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"(raw/\d{4}/\d{2}/\d{2}/\d{2}/[^/]+)$", 1)
-    return df.withColumn(S.SOURCE_FILE, rel).withColumn(S.ARRIVAL_HOUR, arrival_hour_of(rel))
+def _plain_path(path: str) -> str:
+    """The path with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Read landed trip files, each by its own schema, into the unified frame with
+    ``source_file`` and ``arrival_hour``. A missing column or a value that its type
+    cannot hold gives NULL; unknown columns are ignored."""
+    frames = []
+    for schema, group in files_by_schema(spark, paths):
+        files = spark.read.schema(schema).parquet(*group)
+        rel = F.regexp_extract(F.col("_metadata.file_path"), r"(raw/\d{4}/\d{2}/\d{2}/\d{2}/[^/]+)$", 1)
+        known = [c for c in files.columns if c in S.UNIFIED_TRIP_TYPES]
+        frames.append(files.select(*known, rel.alias(S.SOURCE_FILE), arrival_hour_of(rel).alias(S.ARRIVAL_HOUR)))
+    if not frames:
+        frames = [spark.createDataFrame([], f"{S.SOURCE_FILE} STRING, {S.ARRIVAL_HOUR} TIMESTAMP")]
+    return landed_trips(frames)
 
 
 def read_landing_folders(
@@ -167,31 +173,25 @@ def read_landing_folders(
     """Read landed trip files under ``root`` into the unified frame.
 
     With ``hours``, only those hour folders are listed and read; folders that
-    do not exist are skipped. Each layout is read with its declared schema.
+    do not exist are skipped.
     """
     root = root.rstrip("/")
-    hours = None if hours is None else list(hours)
-    frames = []
-    for legacy in (True, False):
-        if hours is None:
-            folders = [f"{root}/raw/{year_folders(legacy)}/*/*/*"]
-        else:
-            folders = [f"{root}/{hour_prefix(h)}" for h in hours if legacy or h.year >= CURRENT_LAYOUT_SINCE]
-        folders = [p for p in folders if path_exists(spark, p)]
-        reader = spark.read.schema(layout_schema(legacy)).option("pathGlobFilter", TRIP_FILES)
-        if folders:
-            frames.append(_with_file_columns(of_layout(reader.parquet(*folders), legacy)))
-        else:
-            frames.append(spark.createDataFrame([], layout_schema(legacy)).withColumn(
-                S.SOURCE_FILE, F.lit(None).cast("string")).withColumn(
-                S.ARRIVAL_HOUR, F.lit(None).cast("timestamp")))
-    return landed_trips(frames)
+    folders = [f"{root}/raw/*/*/*/*"] if hours is None else [f"{root}/{hour_prefix(h)}" for h in hours]
+    folders = [p for p in folders if path_exists(spark, p)]
+    if not folders:
+        return read_trip_files(spark, [])
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", TRIP_FILES).load(folders)
+    return read_trip_files(spark, trip_file_paths(listing))
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """(file system, path) of a location, as the session's Hadoop settings see it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path or glob matches anything, through the session's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    found = p.getFileSystem(conf).globStatus(p)
+    fs, p = hadoop_path(spark, path)
+    found = fs.globStatus(p)
     return found is not None and len(found) > 0

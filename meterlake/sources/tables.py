@@ -11,16 +11,18 @@ table format.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake import schemas as S
-from meterlake.sources.landing import path_exists
+from meterlake.operators.incremental import high_water_mark_value
+from meterlake.sources.landing import hadoop_path, path_exists
 
 # Partition column of each partitioned table, and the columns rows are
 # ordered by inside a partition so Parquet row-group statistics prune them.
@@ -29,6 +31,8 @@ PARTITIONING: dict[tuple[str, str], tuple[str, tuple[str, ...]]] = {
     ("bronze", "rejected_trips"): ("ingestion_date", ()),
     ("silver", "green_tripdata"): ("ingestion_date", ("pickup_location_id", "dropoff_location_id")),
     ("gold", "fact_trips"): ("ingestion_date", ("pickup_location_key", "dropoff_location_key")),
+    ("silver", "trip_dates"): ("pickup_month", ("pickup_date",)),
+    ("gold", "daily_zone_parts"): ("ingestion_month", ("ingestion_date", "full_date")),
 }
 
 # Tables loaded per landed file: a reload of a file replaces its rows.
@@ -44,6 +48,17 @@ EXTRA_TABLES: dict[str, dict[str, str]] = {
             "total_amount DOUBLE, reason STRING"
         ),
     },
+    # The ingestion dates under which a trip has been stored, found by its pickup date.
+    "silver": {"trip_dates": "trip_id STRING, pickup_date DATE, ingestion_date DATE"},
+    # What each ingestion date adds to the daily zone rows.
+    "gold": {
+        "daily_zone_parts": (
+            "ingestion_date DATE, date_key BIGINT, full_date DATE, location_key STRING, "
+            "location_role STRING, total_fare_amount DOUBLE, total_tip_amount DOUBLE, "
+            "total_amount DOUBLE, total_trips BIGINT, duration_total DECIMAL(34,6), "
+            "duration_count BIGINT, distance_total DECIMAL(34,6), distance_count BIGINT"
+        ),
+    },
 }
 
 
@@ -52,10 +67,8 @@ def _dynamic(writer):
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+    fs, p = hadoop_path(spark, path)
+    fs.delete(p, True)
 
 
 class Warehouse:
@@ -146,6 +159,26 @@ class Warehouse:
             df = df.select(*S.schema_of(self.ddl(layer, table)).fieldNames())
         return df
 
+    def partition_dates(self, layer: str, table: str) -> list[dt.date]:
+        """Dates of the table's partition folders, newest first, from the folder listing
+        alone. A folder may hold no file."""
+        fs, root = hadoop_path(self.spark, self.path(layer, table))
+        prefix = f"{PARTITIONING[layer, table][0]}="
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        values = [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
+        return sorted((dt.date.fromisoformat(v) for v in values if v[0].isdigit()), reverse=True)
+
+    def high_water_mark(self, layer: str, table: str, col: str, default):
+        """The largest ``col`` of a table partitioned by its date, or ``default`` if it
+        holds no row. Reads the newest partition that has any, no other."""
+        part_col = PARTITIONING[layer, table][0]
+        for date in self.partition_dates(layer, table):
+            newest = self.read(layer, table).filter(F.col(part_col) == F.lit(date))
+            mark = high_water_mark_value(newest, col, None)
+            if mark is not None:
+                return mark
+        return default
+
     # -- writes -------------------------------------------------------------
 
     def require(self, layer: str, table: str) -> None:
@@ -159,8 +192,11 @@ class Warehouse:
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         self.require(layer, table)
         cols = self.storage_schema(layer, table).fieldNames()
-        w = df.select(*cols).write.mode("append")
+        df = df.select(*cols)
         part = PARTITIONING.get((layer, table))
+        if part:
+            df = df.hint("rebalance", part[0]).sortWithinPartitions(part[0], *part[1])
+        w = df.write.mode("append")
         if part:
             w = w.partitionBy(part[0])
         w.parquet(self.path(layer, table))
@@ -231,40 +267,49 @@ class Warehouse:
         self,
         layer: str,
         table: str,
-        merged: callable,
+        merged: Callable[[DataFrame, DataFrame], DataFrame],
         src: DataFrame,
         key: Sequence[str],
-    ) -> None:
-        """Rewrite the partitions a batch touches.
-
-        The affected partitions are those of the incoming rows plus those
-        holding an older version of an incoming key (an update can move a row
-        to another partition); they are collected as a short list of values so
-        the read of the target prunes partitions statically. ``merged(scope,
-        src)`` gives their new content, computed once into a staging table and
-        written with dynamic partition overwrite; an affected partition left
-        with no row is overwritten empty.
+        earlier: Collection[dt.date],
+    ) -> tuple[DataFrame, list[dt.date], int]:
+        """Rewrite the partitions a batch touches; returns their new content, their dates
+        and how many keys are new.
+
+        The affected partitions are those of the incoming rows plus ``earlier``,
+        which must include every one that holds an older version of an incoming
+        key (an update can move a row to another partition). As a short list of
+        values they prune the target's partitions statically. ``merged(scope,
+        src)`` gives their new content.
         """
-        part_col, cluster = PARTITIONING[(layer, table)]
+        part_col, cluster = PARTITIONING[layer, table]
         target = self.read(layer, table)
-        old = target.join(src.select(*key), list(key), "left_semi").select(part_col)
-        # The affected partition values (dates) are few; as literals they prune
-        # the target's partitions statically.
-        parts = [r[0] for r in old.union(src.select(part_col)).distinct().collect()]
-        if not parts:
-            return
-        scope = target.filter(F.col(part_col).isin(parts))
-        staged = self.stage(merged(scope, src).select(*target.columns))
-        kept = [r[0] for r in staged.select(part_col).distinct().collect()]
+        dates = sorted({*earlier, *(r[0] for r in src.select(part_col).distinct().collect())})
+        scope = target.filter(F.col(part_col).isin(dates)) if dates else target.limit(0)
+        before = scope.count()  # from the files' footers alone
+        after = Observation()
+        content = merged(scope, src).select(*target.columns)
+        staged = self.stage(content.observe(after, F.count(F.lit(1)).alias("rows")))
+        # Ranges over the zones and the key as well: a large date goes to
+        # many tasks, and each file holds few zones.
+        self.replace_partitions(layer, table, staged, dates, key)
+        return staged, dates, after.get["rows"] - before
+
+    def replace_partitions(
+        self, layer: str, table: str, staged: DataFrame, dates: Collection[dt.date], key: Sequence[str] = ()
+    ) -> None:
+        """Overwrite the partitions ``dates`` with staged rows; one left without a row is
+        emptied, so that no file of it remains."""
+        part_col, cluster = PARTITIONING[layer, table]
+        kept = {r[0] for r in staged.select(part_col).distinct().collect()}
         if kept:
-            # Ranges over the zones and the key as well: a large date goes to
-            # many tasks, and each file holds few zones.
             order = [part_col, *cluster]
             out = staged.repartitionByRange(*order, *key).sortWithinPartitions(*order)
             _dynamic(out.write.mode("overwrite")).partitionBy(part_col).parquet(self.path(layer, table))
         schema = self.storage_schema(layer, table)
-        data_cols = T.StructType([f for f in schema.fields if f.name != part_col])
-        for value in parts:
-            if value not in kept:
-                empty = self.spark.createDataFrame([], data_cols)
-                empty.write.mode("overwrite").parquet(f"{self.path(layer, table)}/{part_col}={value}")
+        nothing = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part_col]))
+        stored = set(self.partition_dates(layer, table)) if len(kept) < len(dates) else set()
+        for date in stored & set(dates) - kept:
+            # A partitioned write of no row leaves no file behind, an unpartitioned one would.
+            writer = nothing.write.mode("overwrite").partitionBy(nothing.columns[0])
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+                f"{self.path(layer, table)}/{part_col}={date}")

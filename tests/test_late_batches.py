@@ -59,22 +59,6 @@ def test_zone_after_its_trip_leaves_no_stale_metrics(spark):
     assert as_rows(monthly, monthly.columns) == as_rows(layers.zone_monthly_metrics(daily), monthly.columns)
 
 
-def test_any_parquet_name_is_read_with_its_years_layout(spark, tmp_path):
-    for hour, name in ((H1, "odd name"), (dt.datetime(2024, 5, 1, 3, tzinfo=UTC), "x")):
-        rows = landed(spark, [trip("2025-03-01 08:00", "2025-03-01 08:10")], hour)
-        legacy = hour.year < landing.CURRENT_LAYOUT_SINCE
-        fields = landing.layout_schema(legacy).fields
-        folder = tmp_path / hour.strftime("raw/%Y/%m/%d/%H")
-        staged = str(tmp_path / f"staged-{name}")
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in fields]).coalesce(1).write.parquet(staged)
-        folder.mkdir(parents=True)
-        part = next((tmp_path / f"staged-{name}").glob("*.parquet"))
-        (folder / f"{name}.parquet").write_bytes(part.read_bytes())
-    read = landing.read_landing_folders(spark, str(tmp_path))
-    assert {r["arrival_hour"].year for r in read.collect()} == {2024, 2025}
-    assert landing.read_landing_folders(spark, str(tmp_path), [H1, H2]).count() == 1
-
-
 def test_impossible_values_become_null(spark):
     path = spark.createDataFrame([("raw/2025/13/01/00/a.parquet",)], "p string")
     assert path.select(landing.arrival_hour_of(F.col("p"))).first()[0] is None

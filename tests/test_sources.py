@@ -78,6 +78,31 @@ def test_landing_folders_read_both_layouts_and_skip_missing_hours(spark):
     assert landing.read_landing_folders(spark, root).count() == 3
 
 
+def test_any_layout_is_read_under_any_name_and_year(spark, tmp_path):
+    """Each file is read by its own schema: text, other types, other columns, another order."""
+    rows = {"VendorID": [2, 1], "lpep_pickup_datetime": ["2025-03-01T08:00:00", "n/a"],
+            "PULocationID": [7, None], "trip_distance": [1.5, 0.25], "total_amount": [6.5, -1.0]}
+    whole = pa.table({"total_amount": [6.5, -1.0], "trip_distance": [1.5, 0.25],
+                      "PULocationID": pa.array([7.0, None], pa.float64()), "VendorID": pa.array([2.0, 1.0]),
+                      "lpep_pickup_datetime": pa.array([dt.datetime(2025, 3, 1, 8), None], pa.timestamp("us")),
+                      "loyalty_card": ["made up", None]})
+    text = pa.table({name: [None if v is None else str(v) for v in values] for name, values in rows.items()})
+    narrow = whole.drop_columns(["loyalty_card"]).set_column(3, "VendorID", pa.array([2, 1], pa.int32()))
+    layouts = {"2019/02/03/04/a b": whole, "2026/07/08/09/x[1]{2}": text, "2031/01/01/00/tripdata-v1-0": narrow}
+    for name, table in layouts.items():
+        target = tmp_path / f"raw/{name}.parquet"
+        target.parent.mkdir(parents=True)
+        pq.write_table(table, target)
+    (tmp_path / "raw/2031/01/01/00/upload.parquet").write_bytes(b"")
+    read = landing.read_landing_folders(spark, str(tmp_path))
+    found = {}
+    for r in read.collect():
+        found.setdefault(r.arrival_hour.year, set()).add(
+            (r.VendorID, r.lpep_pickup_datetime, r.PULocationID, r.trip_distance, r.total_amount, r.tip_amount))
+    expected = {(2, dt.datetime(2025, 3, 1, 8), 7, 1.5, 6.5, None), (1, None, None, 0.25, -1.0, None)}
+    assert found == {2019: expected, 2026: expected, 2031: expected}
+
+
 def test_manifest_of_one_hour(spark):
     # Object names are made up for the test.
     listing = spark.createDataFrame(
@@ -130,10 +155,13 @@ def test_emptied_partition_is_dropped(spark):
     def merge(scope, s):
         return upsert_by_key(scope, s, ["trip_id"])
 
-    wh.upsert_partitions("silver", "green_tripdata", merge, first, ["trip_id"])
-    wh.upsert_partitions("silver", "green_tripdata", merge, second, ["trip_id"])
+    wh.upsert_partitions("silver", "green_tripdata", merge, first, ["trip_id"], [])
+    wh.upsert_partitions("silver", "green_tripdata", merge, second, ["trip_id"], [dt.date(2025, 1, 1)])
     got = wh.read("silver", "green_tripdata").select("trip_id", F.col("ingestion_date").cast("string")).collect()
     assert [tuple(r) for r in got] == [("a", "2025-01-02")]
+    files = wh.read("silver", "green_tripdata", with_storage_columns=True).inputFiles()
+    assert [f.split("/")[-2] for f in files] == ["ingestion_date=2025-01-02"]
+    assert wh.high_water_mark("silver", "green_tripdata", "ingestion_date", None) == dt.date(2025, 1, 2)
 
 
 def test_streamed_files_equal_a_batch_load_and_restart_stores_nothing_twice(spark):
