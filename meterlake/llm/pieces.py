@@ -28,8 +28,10 @@ from sentencepiece import SentencePieceProcessor
 # How the vocabulary writes a blank.
 BLANK = "▁"
 # A worker forgets its words beyond this many; longer ones than LONG are not kept.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 LONG = 64
+# Texts are split into words in runs of about this many characters.
+RUN = 2_000_000
 # Short words are merged in groups of this many, of similar length.
 GROUP = 8192
 # Symbols from here on are characters that are no pieces; GONE is one that has joined its neighbour.
@@ -172,6 +174,15 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text between the begin and end ids, four little-endian bytes each."""
+        packed, first, size = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= RUN or i == len(texts):
+                packed += self._encode_run(texts[first:i])
+                first, size = i, 0
+        return packed
+
+    def _encode_run(self, texts: list[str]) -> list[bytes]:
         split = [self._words.findall(self._library.normalize(text)) for text in texts]
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
