@@ -6,7 +6,7 @@ that were not proposed although the two shorter phrases inside them were. If a
 border phrase turns out frequent, longer ones could have been missed, and a
 further pass counts those that it opens up, until no pass finds a new one.
 
-The proposed phrases go to the tasks as a bit map of fixed size. Two phrases may
+The proposed phrases go to the tasks as a bit map of bounded size. Two phrases may
 share a bit; then a few more are counted, never fewer.
 """
 
@@ -35,8 +35,13 @@ TOP = 2000
 # One document in so many is sampled, and a phrase proposed if the sample holds it so often.
 SAMPLE_EVERY = 8
 SAMPLE_COUNT = 4
-# The bit map of proposed phrases has two to this power places (16 MB).
-MAP_BITS = 27
+# The bit map of proposed phrases has so many places for each, within these powers of two;
+# it never takes more than 32 MB.
+PLACES = 16
+LEAST_BITS, MOST_BITS = 16, 28
+
+# Phrases are counted in runs of texts of about this many bytes, which bounds a task's memory.
+RUN_BYTES = 1 << 20
 
 # What each byte is: part of a word, a blank, or the end of a piece.
 _IN_WORD, _BLANK, _STOP = 0, 1, 2
@@ -49,36 +54,45 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Proposed:
-    """The phrases that may be parts of longer ones, as a bit map of their hashes."""
-
-    def __init__(self, bits: np.ndarray | None = None):
-        self.bits = np.zeros(1 << (MAP_BITS - 6), np.uint64) if bits is None else bits
+    """The phrases that may be parts of longer ones, as a bit map of their hashes.
 
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        word, bit = self.place(hashes)
-        return self.bits[word] & bit != 0
+    A phrase's place is given by the first bits of its hash, so a map can grow by
+    turning each bit into several and still holds all that it held.
+    """
 
-    @staticmethod
-    def place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = hashes >> np.uint64(64 - MAP_BITS)
-        return at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63))
+    def __init__(self, bits: np.ndarray | None = None, phrases: int = 0):
+        self.bits = np.zeros(1 << (LEAST_BITS - 3), np.uint8) if bits is None else bits
+        self.phrases = phrases
+        self.shift = np.uint64(62 - len(self.bits).bit_length())
 
-    def with_phrases(self, phrases: DataFrame) -> Proposed:
-        """This map with the phrases of ``phrases(lang, size, phrase)`` added."""
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes >> self.shift
+        return self.bits[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128 != 0
+
+    def with_phrases(self, phrases: DataFrame) -> tuple[Proposed, bool]:
+        """This map with the phrases of ``phrases(lang, size, phrase)`` added, grown as
+        needed, and whether it lacked any of them."""
+        total = self.phrases + phrases.count()
+        wanted = min(max(PLACES * total - 1, 1).bit_length(), MOST_BITS)
+        times = max(1, (1 << wanted) // (8 * len(self.bits)))
+        bits = np.packbits(np.repeat(np.unpackbits(self.bits), times)) if times > 1 else self.bits.copy()
+        shift = Proposed(bits).shift
 
         def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 for (lang, _), group in frame.groupby(["lang", "size"]):
                     words = zip(*(phrase.split(" ") for phrase in group["phrase"]))
-                    word, bit = self.place(reduce(_longer, [_hash_words(lang, w) for w in words]))
-                    yield pd.DataFrame({"word": word.astype(np.int64), "bit": bit.view(np.int64)})
+                    at = reduce(_longer, [_hash_words(lang, w) for w in words]) >> shift
+                    yield pd.DataFrame({"at": (at >> np.uint64(3)).astype(np.int64),
+                                        "bits": 128 >> (at & np.uint64(7)).astype(np.int64)})
 
-        added = phrases.select("lang", "size", "phrase").mapInPandas(places, "word bigint, bit bigint")
-        # At most as many rows as the map has words.
-        found = added.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-        bits = self.bits.copy()
-        bits[found["word"].to_numpy(np.int64)] |= found["bits"].to_numpy(np.int64).view(np.uint64)
-        return Proposed(bits)
+        added = phrases.select("lang", "size", "phrase").mapInPandas(places, "at bigint, bits bigint")
+        # At most as many rows as the map has bytes.
+        found = added.groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+        at, new = found["at"].to_numpy(np.int64), found["bits"].to_numpy(np.uint8)
+        lacking = bool((new & ~bits[at]).any())
+        bits[at] |= new
+        return Proposed(bits, total), lacking
 
 
 def _hash_words(lang: str, words: list[str]) -> np.ndarray:
@@ -158,36 +172,47 @@ def count_phrases(lang: str, texts: pa.Array, now: Proposed, before: Proposed |
         open_before = counted_before & before.holds(hashes)[phrase] if before else counted_before
 
 
-def _count(docs: DataFrame, now: Proposed, before: Proposed | None) -> DataFrame:
-    """(lang, size, phrase, count) of what ``count_phrases`` counts in all documents."""
+def _runs(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of about ``RUN_BYTES``; a longer text is a slice of its own."""
+    run = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // RUN_BYTES
+    starts = [*np.flatnonzero(np.diff(run, prepend=-1)), len(texts)]
+    for a, b in zip(starts, starts[1:]):
+        yield texts.slice(a, b - a)
+
+
+def _frequent(docs: DataFrame, min_count: int, now: Proposed, before: Proposed | None) -> DataFrame:
+    """(lang, size, phrase, count) of what ``count_phrases`` finds often enough in all
+    documents, written to the shared folder."""
     maps = docs.sparkSession.sparkContext.broadcast((now, before))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                yield from count_phrases(lang, texts, *maps.value)
+                for run in _runs(texts):
+                    yield from count_phrases(lang, run, *maps.value)
 
     counted = docs.mapInArrow(each, "lang string, size int, phrase string, count bigint")
-    return counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
+    total = counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
+    found = stored(total.where((F.col("count") >= min_count) | (F.col("size") == 0)), "phrases")
+    maps.destroy()
+    return found
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, proposed: Proposed) -> tuple[DataFrame, Proposed]:
     """(lang, size, phrase, count) of every phrase in ``docs(lang, text)`` that occurs
     ``min_count`` times, starting from the proposed ones, and the final map.
 
-    Every pass is written to the shared folder; the last is the one whose frequent
-    phrases were all proposed already. The phrase of size 0 counts all words.
+    The last pass is the one whose frequent phrases had all been proposed. The
+    phrase of size 0 counts all words.
     """
-    found, before = None, None
-    while True:
-        frequent = (F.col("count") >= min_count) | (F.col("size") == 0)
-        new = stored(_count(docs, proposed, before).where(frequent), "phrases")
+    found, before, lacking = None, None, True
+    while lacking:
+        new = _frequent(docs, min_count, proposed, before)
         found = new if found is None else found.unionByName(new)
-        larger = proposed.with_phrases(new.where(F.col("size").between(1, MAX_WORDS - 1)))
-        if (larger.bits == proposed.bits).all():
-            return found, larger
-        before, proposed = proposed, larger
+        before = proposed
+        proposed, lacking = proposed.with_phrases(new.where(F.col("size").between(1, MAX_WORDS - 1)))
+    return found, proposed
 
 
 def collocations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -60,7 +60,8 @@ def test_phrases_that_the_sample_missed_are_found(spark, monkeypatch, missed):
     proposed = phrases.Proposed()
     if missed == "some":
         known, _ = phrases.frequent_phrases(rows, 300, proposed)
-        proposed = proposed.with_phrases(known.where("size = 1"))
+        proposed, lacking = proposed.with_phrases(known.where("size = 1"))
+        assert lacking
     found, _ = phrases.frequent_phrases(rows, 30, proposed)
     counted = found.where("size > 1").select("lang", "phrase", "count").collect()
     everything = Counter()
@@ -74,12 +75,23 @@ def test_phrases_that_the_sample_missed_are_found(spark, monkeypatch, missed):
 def test_a_full_map_counts_more_but_never_less(spark):
     docs = made_up(3, 100)
     rows = spark.createDataFrame([(d[1] or "und", d[0] or "") for d in docs], "lang string, text string")
-    full = phrases.Proposed(np.full_like(phrases.Proposed().bits, ~np.uint64(0)))
+    full = phrases.Proposed(np.full_like(phrases.Proposed().bits, 255))
     lines = lambda df: sorted(map(tuple, df.collect()))
     assert lines(phrases.frequent_phrases(rows, 30, full)[0]) == lines(
         phrases.frequent_phrases(rows, 30, phrases.Proposed())[0])
 
 
+def test_a_map_grows_and_holds_what_it_held(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "LEAST_BITS", 4)
+    rows = lambda a, b: spark.createDataFrame([("en", 2, f"w{i} x") for i in range(a, b)], "lang string, size int, phrase string")
+    small, _ = phrases.Proposed().with_phrases(rows(0, 5))
+    large, lacking = small.with_phrases(rows(5, 400))
+    assert lacking and len(large.bits) > len(small.bits)
+    hashes = np.random.default_rng(0).integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2)
+    assert large.holds(hashes)[small.holds(hashes)].all()
+    assert not large.with_phrases(rows(0, 400))[1]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     big = 9 * 10 ** 17
     found = spark.createDataFrame(
