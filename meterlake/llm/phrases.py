@@ -125,12 +125,12 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), stops[begins]
 
 
-def _rows(lang: str, size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(pa.scalar(lang), n), pa.repeat(pa.scalar(size, pa.int32()), n),
-         phrases.cast(pa.string()), pa.array(counts, pa.int64())],
-        ["lang", "size", "phrase", "count"])
+def _rows(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """Counts by one short key, as most of what is shuffled are keys: the language, a
+    line end, which no phrase holds, and the phrase."""
+    text = pa.large_string()
+    keys = pc.binary_join_element_wise(pa.scalar(lang, text), phrases.cast(text), pa.scalar("\n", text))
+    return pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(counts, pa.int64())], ["key", "count"])
 
 
 def count_phrases(lang: str, texts: pa.Array, now: Proposed, before: Proposed | None) -> Iterator[pa.RecordBatch]:
@@ -144,8 +144,8 @@ def count_phrases(lang: str, texts: pa.Array, now: Proposed, before: Proposed |
     if not len(code):
         return
     if before is None:
-        yield _rows(lang, 0, pa.array([""]), np.array([len(code)]))
-        yield _rows(lang, 1, words, np.bincount(code, minlength=len(words)))
+        yield _rows(lang, pa.array([""]), np.array([len(code)]))
+        yield _rows(lang, words, np.bincount(code, minlength=len(words)))
     word_hashes = _hash_words(lang, words.to_pylist())
     # The phrases of the current size: their texts and hashes; then for each of their
     # places: the word it begins with, which phrase it is, whether longer ones may hold it
@@ -167,7 +167,7 @@ def count_phrases(lang: str, texts: pa.Array, now: Proposed, before: Proposed |
         hashes = _longer(hashes[shorter], word_hashes[last])
         new = np.zeros(len(pairs), bool)
         new[phrase[~counted_before]] = True
-        yield _rows(lang, size, names.filter(pa.array(new)), counts[new])
+        yield _rows(lang, names.filter(pa.array(new)), counts[new])
         open_now = now.holds(hashes)[phrase]
         open_before = counted_before & before.holds(hashes)[phrase] if before else counted_before
 
@@ -192,9 +192,13 @@ def _frequent(docs: DataFrame, min_count: int, now: Proposed, before: Proposed |
                 for run in _runs(texts):
                     yield from count_phrases(lang, run, *maps.value)
 
-    counted = docs.mapInArrow(each, "lang string, size int, phrase string, count bigint")
-    total = counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
-    found = stored(total.where((F.col("count") >= min_count) | (F.col("size") == 0)), "phrases")
+    total = docs.mapInArrow(each, "key string, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    often = total.where((F.col("count") >= min_count) | F.endswith("key", F.lit("\n")))
+    phrase = F.substring_index("key", "\n", -1)
+    found = stored(often.select(
+        F.left("key", F.char_length("key") - F.char_length(phrase) - 1).alias("lang"),
+        F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("size"),
+        phrase.alias("phrase"), "count"), "phrases")
     maps.destroy()
     return found
 
