@@ -96,6 +96,19 @@ def test_reports_agree_with_the_report_from_all_rows(spark, loaded, tmp_path):
     assert {at: tuple(getattr(report, f) for f in fields) for at, report in reports.items()} == expected
 
 
+def test_one_hour_is_refreshed_and_reported(spark, tmp_path):
+    before, at = dt.datetime(2025, 3, 1, 10, tzinfo=UTC), dt.datetime(2025, 3, 1, 11, tzinfo=UTC)
+    raw = landed(spark, [trip("2025-03-01", 1)], before).unionByName(
+        landed(spark, [trip("2025-03-01", 1, total_amount=9.0), trip("2025-03-01", 2), trip("2025-03-01", 3, total_amount=-1.0)], at))
+    raw.write.parquet(f"{tmp_path}/trip_records.parquet")
+    raw.limit(0).write.parquet(f"{tmp_path}/trip_records_legacy.parquet")
+    zones(spark, ZONES).write.parquet(f"{tmp_path}/zone_lookup.parquet")
+    raw.selectExpr("source_file AS object_path", "1L AS size_bytes").distinct().write.parquet(
+        f"{tmp_path}/landing_objects.parquet")
+    row = load_jobs.hourly_refresh_all(spark, str(tmp_path), at).first()
+    assert tuple(row)[1:] == (3, 2, 1, 1, 1, 1, 1)
+
+
 def test_digests_tell_any_change_but_no_order(spark):
     rows = [(1, None, 0.1), (2, "a", None), (2, "a", None)]
     digest = lambda rows: tuple(content_digest(spark.createDataFrame(rows, "a int, b string, c double")).first())
