@@ -177,6 +177,21 @@ def test_listed_and_joined_words_score_alike(spark, monkeypatch):
     assert score() == pytest.approx(listed, abs=1e-4)
 
 
+def test_words_with_shared_beginnings_score_as_if_alone():
+    rng = np.random.default_rng(7)
+    words = sorted({bytes(rng.choice([97, 98, 200], rng.integers(1, 9)).astype(np.uint8)) for _ in range(400)}
+                   | {b"a" * 3000, b"a" * 3000 + b"b"}, key=lambda w: w + b" ")
+    counts = rng.integers(0, 4, (len(words), context_mixing.GROUPS))
+    speller = context_mixing.Speller.untrained()
+    speller.odds[:] = rng.normal(size=speller.odds.shape)
+    tree = context_mixing.WordTree(words, counts)
+    together = speller.log10(words, tree)
+    for i, word in enumerate(words):
+        others = tree.path(i, len(word)) - counts[i]
+        alone = speller.log10([word], context_mixing.WordTree([word], counts[i:i + 1], others))
+        assert together[i] == pytest.approx(alone[0], rel=1e-5)
+
+
 def test_word_trees_count_across_stretches(spark, monkeypatch):
     monkeypatch.setattr(context_mixing, "CHUNK_WORDS", 5)
     rng = np.random.default_rng(5)
