@@ -625,6 +625,34 @@ LEFT JOIN dim_payments ON payment_key = payment_type_key
 GROUP BY ALL"""
 
 # Jobs and the statements stating what they return.
+HOURLY_ZONE_DEMAND = _with(RAW_CTE, BRONZE_CTE, SILVER_CTE, """starts AS (
+SELECT pickup_location_id, CAST(pickup_datetime AS DATE) AS d, hour(pickup_datetime) AS h, count(*) AS n
+FROM silver WHERE year(pickup_datetime) = 2025 AND pickup_location_id IS NOT NULL GROUP BY ALL
+)""", """every_hour AS (
+SELECT z.pickup_location_id, CAST(t AS DATE) AS d, hour(t) AS h
+FROM (SELECT DISTINCT pickup_location_id FROM starts) z,
+     generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-31 23:00', INTERVAL 1 HOUR) g(t)
+)""") + """SELECT pickup_location_id, CAST(dayofweek(d) + 1 AS BIGINT) AS day_of_week,
+       CAST(h AS BIGINT) AS hour_of_day, CAST(sum(coalesce(n, 0)) AS BIGINT) AS trips,
+       avg(coalesce(n, 0)) AS mean_trips, CAST(median(coalesce(n, 0)) AS DOUBLE) AS median_trips,
+       max(coalesce(n, 0)) AS peak_trips, (min({'less': -n, 'd': d}) FILTER (n IS NOT NULL)).d AS peak_date
+FROM every_hour LEFT JOIN starts USING (pickup_location_id, d, h) GROUP BY ALL"""
+
+MONTHS_AS_KNOWN = _with(RAW_CTE, BRONZE_CTE, """known_months AS (
+SELECT DISTINCT CAST(date_trunc('month', arrival_hour AT TIME ZONE 'UTC') AS DATE) AS known_month FROM raw
+)""", f"""as_known AS (
+SELECT known_month, CAST(date_trunc('month', lpep_pickup_datetime) AS DATE) AS trip_month, total_amount
+FROM bronze JOIN known_months ON ingestion_ts AT TIME ZONE 'UTC' < known_month + INTERVAL 1 MONTH
+WHERE {_PAID_OK}
+QUALIFY row_number() OVER (
+    PARTITION BY known_month, trip_id ORDER BY ingestion_ts DESC, total_amount DESC NULLS LAST) = 1
+)""") + """SELECT trip_month, known_month, count(*) AS trips,
+       sum(total_amount) FILTER (total_amount >= 0) AS total_amount,
+       count(*) / last_value(count(*)) OVER (PARTITION BY trip_month ORDER BY known_month
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS trips_share
+FROM as_known GROUP BY trip_month, known_month"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "raw_trip_unified_scan": UNIFIED_TRIP_ROWS,
     "arrival_range_scan": ARRIVAL_RANGE_ROWS,
@@ -682,4 +710,6 @@ REFERENCE_SQL: dict[str, str] = {
     "zone_lookup_conflicts": CONFLICTING_ZONE_ROWS,
     "zone_pair_flows": ZONE_PAIRS,
     "borough_payment_revenue": BOROUGH_REVENUE,
+    "zone_hour_demand": HOURLY_ZONE_DEMAND,
+    "monthly_figure_development": MONTHS_AS_KNOWN,
 }

@@ -9,8 +9,9 @@ flows by zone.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake import schemas as S
@@ -18,7 +19,7 @@ from meterlake.functions import cleaning
 from meterlake.functions.keys import calendar_columns, date_of_key, trip_id
 from meterlake.operators.relational import latest_per_key
 from meterlake.plans import inputs, layers
-from meterlake.plans.star_jobs import bronze, star
+from meterlake.plans.star_jobs import bronze, silver, star
 from meterlake.sources.landing import HOUR_FOLDER_FILE, arrival_hour_of
 
 
@@ -233,3 +234,81 @@ def frozen_daily_rows(
     return report.filter(
         (F.col("missed_trips") != 0) | (F.col("missed_fare_amount") != 0)
         | (F.col("missed_tip_amount") != 0) | (F.col("missed_total_amount") != 0))
+
+
+def zone_hour_demand(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """How many trips each zone starts in every hour of the week: in all, on
+    average, in the median and at most, over all dates of the year. Hours
+    without trips count as none, so every zone has all 168 rows."""
+    dates = Counter((dt.date(year, 1, 1) + dt.timedelta(d)).isoweekday() % 7 + 1
+                    for d in range(dt.date(year, 12, 31).timetuple().tm_yday))
+    date, slot = F.to_date("pickup_datetime"), F.col("slot")
+    hourly = (
+        silver(spark, data_dir)
+        .filter((F.year("pickup_datetime") == year) & F.col("pickup_location_id").isNotNull())
+        .groupBy("pickup_location_id", date.alias("date"), F.hour("pickup_datetime").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    # A weekday has at most 53 dates, so these lists stay short.
+    busy = hourly.groupBy(
+        "pickup_location_id", ((F.dayofweek("date") - 1) * 24 + F.col("hour")).alias("slot")
+    ).agg(
+        F.array_sort(F.collect_list("n")).alias("counts"),
+        # The earliest of the busiest dates.
+        F.max_by("date", F.struct("n", -F.unix_date("date"))).alias("peak"),
+    )
+    week = busy.groupBy("pickup_location_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("counts", "peak")))).alias("busy"))
+    hours = week.select(
+        "pickup_location_id", "busy", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))).alias("slot")
+    ).select("pickup_location_id", "slot", F.try_element_at("busy", slot).alias("of"))
+    weekday = F.floor(slot / 24) + 1
+    n_dates = F.element_at(F.array(*[F.lit(dates[d]) for d in range(1, 8)]), weekday.cast("int"))
+    counts = F.coalesce("of.counts", F.array().cast("array<bigint>"))
+
+    def nth(place: Column) -> Column:
+        """The count in this place among all dates, those without trips first."""
+        return F.coalesce(F.get(counts, (place - n_dates + F.size(counts)).cast("int")), F.lit(0))
+
+    trips = F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n)
+    return hours.select(
+        "pickup_location_id",
+        weekday.cast("long").alias("day_of_week"),
+        (slot % 24).cast("long").alias("hour_of_day"),
+        trips.alias("trips"),
+        (trips / n_dates).alias("mean_trips"),
+        ((nth(F.floor((n_dates - 1) / 2)) + nth(F.floor(n_dates / 2))) / 2).alias("median_trips"),
+        F.coalesce(F.array_max(counts), F.lit(0)).cast("long").alias("peak_trips"),
+        F.col("of.peak").alias("peak_date"),
+    )
+
+
+def monthly_figure_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue of each trip month as they were known at the end of
+    every month in which rows arrived, and the share of the trips known last."""
+    month_of = lambda c: F.trunc(F.to_date(c), "month")
+    deliveries = bronze(spark, data_dir).filter(cleaning.paid_total_ok("payment_type", "total_amount")).select(
+        "trip_id", "ingestion_ts", "total_amount", month_of("lpep_pickup_datetime").alias("trip_month"),
+        month_of("ingestion_ts").alias("since"))
+    # What is known of a trip at a month's end is its last version by then. It
+    # holds until the next month that brings another one.
+    in_order = Window.partitionBy("trip_id").orderBy("ingestion_ts", F.col("total_amount").asc_nulls_first())
+    versions = deliveries.withColumn("until", F.lead("since").over(in_order)).filter(
+        F.col("until").isNull() | (F.col("until") > F.col("since")))
+    # Summed by the months between which versions held: a few rows for each trip month.
+    spans = versions.groupBy("trip_month", "since", "until").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.when(F.col("total_amount") >= 0, F.col("total_amount"))).alias("total_amount"))
+    months = inputs.landed(spark, data_dir).select(month_of(S.ARRIVAL_HOUR).alias("known_month")).distinct()
+    latest = months.agg(F.max("known_month")).scalar()
+    held = F.sequence("since", F.coalesce(F.add_months("until", -1), latest), F.expr("INTERVAL 1 MONTH"))
+    figures = (
+        spans.withColumn("known_month", F.explode(held))
+        .join(months, ["known_month"], "left_semi")
+        .groupBy("trip_month", "known_month")
+        .agg(F.sum("trips").alias("trips"), F.sum("total_amount").alias("total_amount"))
+    )
+    # Trips are never withdrawn, so the last month knows the most.
+    most = F.max("trips").over(Window.partitionBy("trip_month"))
+    return figures.select(
+        "trip_month", "known_month", "trips", "total_amount", (F.col("trips") / most).alias("trips_share"))

@@ -60,3 +60,32 @@ def test_history_reopens_a_value_that_returns(spark, tmp_path):
     report = {r[S.ARRIVAL_HOUR].hour: (r["rows_kept"], r["rows_rejected"], r["silver_inserted"], r["fact_updated"])
               for r in report_jobs.hourly_load_report(spark, folder).collect()}
     assert report == {12: (1, 0, 1, 0), 13: (1, 0, 0, 1), 14: (1, 0, 0, 1), 15: (0, 1, 0, 0), 16: (1, 0, 0, 1)}
+
+
+def test_demand_counts_hours_without_trips(spark, tmp_path):
+    # Fridays of 2025: two trips on May 2, two on May 9, one on May 16; 49 without any.
+    days = [2, 2, 9, 9, 16]
+    rows = landed(spark, [trip(d, i) for i, d in enumerate(days)], hour(20, 1))
+    found = {(r["day_of_week"], r["hour_of_day"]): r for r in report_jobs.zone_hour_demand(
+        spark, folder_of(tmp_path, rows, zones(spark, []))).collect()}
+    assert len(found) == 168
+    friday = found.pop((6, 10))
+    assert (friday["trips"], friday["median_trips"], friday["peak_trips"]) == (5, 0.0, 2)
+    assert friday["mean_trips"] == 5 / 52 and friday["peak_date"] == dt.date(2025, 5, 2)
+    assert {(r["trips"], r["peak_trips"], r["peak_date"]) for r in found.values()} == {(0, 0, None)}
+
+
+def test_months_develop_through_late_trips_and_corrections(spark, tmp_path):
+    arrivals = {
+        5: [trip(1, 1), trip(1, 2)],
+        6: [{"lpep_pickup_datetime": None}],             # nothing valid, but a month of its own
+        8: [trip(1, 1, total_amount=10.0), trip(1, 3)],  # a correction and a late trip
+    }
+    rows = None
+    for month, trips in arrivals.items():
+        part = landed(spark, trips, dt.datetime(2025, month, 9, tzinfo=UTC))
+        rows = part if rows is None else rows.unionByName(part)
+    found = {r["known_month"].month: (r["trips"], r["total_amount"], r["trips_share"])
+             for r in report_jobs.monthly_figure_development(
+                 spark, folder_of(tmp_path, rows, zones(spark, []))).collect()}
+    assert found == {5: (2, 12.0, 2 / 3), 6: (2, 12.0, 2 / 3), 8: (3, 22.0, 1.0)}
