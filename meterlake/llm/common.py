@@ -22,6 +22,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame) -> str:
+    """A name that no column of ``df`` has, as it is longer than all of them."""
+    return "_" * (max(map(len, df.columns), default=0) + 1)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the
     body uses it inside higher-order functions."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from meterlake.llm.common import let, stored
+from meterlake.llm.common import free_name, let, stored
 
 K = 3
 TUPLE = 2
@@ -77,14 +77,14 @@ def with_fingerprint(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     kmers = let(words, lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - K, F.lit(0))),
         lambda i: _packed(F.xxhash64(*[F.get(w, i + n) for n in range(K)]), i)))
-    keep = [c for c in df.columns if c != out_col]
+    keep, step = [c for c in df.columns if c != out_col], free_name(df)
     # Each step is a column of its own, used more than once by the next, so
     # Spark computes it once per row.
     return (
-        df.withColumn("_kmers", F.sort_array(kmers))
+        df.withColumn(step, F.sort_array(kmers))
         .select(*keep, F.sort_array(F.concat(
-            _numbered(F.col("_kmers")), F.array(*[F.lit(s) for s in STARTS]))).alias("_circle"))
-        .select(*keep, _tuples(F.col("_circle")).alias(out_col))
+            _numbered(F.col(step)), F.array(*[F.lit(s) for s in STARTS]))).alias(step))
+        .select(*keep, _tuples(F.col(step)).alias(out_col))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from meterlake.llm.common import WORD
+from meterlake.llm.common import WORD, free_name
 
 # The mix holds this share of all words, and no source more than so many epochs.
 TOTAL_SHARE = 1.5
@@ -113,6 +113,6 @@ def take_mix(docs: DataFrame, quality: DataFrame | None = None) -> DataFrame:
         docs.alias("d")
         .join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
         .where("c.copies > 0")
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("c.copies"))).alias("_copy"))
+        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("c.copies"))).alias(free_name(docs)))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

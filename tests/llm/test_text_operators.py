@@ -271,6 +271,20 @@ def test_mix_meets_its_targets(spark):
     assert source_mixing.take_mix(docs).count() == sum(r["copies"] for r in rows)
 
 
+def test_columns_named_like_inner_steps_stay(spark):
+    docs = table(spark, ["one two three four five six seven", None])
+    for name in ("_copy", "_circle", "_kmers"):
+        docs = docs.withColumn(name, F.lit("own"))
+    taken = source_mixing.take_mix(docs)
+    marked = order_minhash.with_fingerprint(docs, "text", "print")
+    plain = order_minhash.with_fingerprint(docs.select("doc_id", "text"), "text", "print")
+    assert taken.columns == docs.columns and marked.columns == [*docs.columns, "print"]
+    for out in (taken, marked):
+        rows = out.collect()
+        assert rows and {(r["_copy"], r["_circle"], r["_kmers"]) for r in rows} == {("own",) * 3}
+    assert {(r["doc_id"], *r["print"]) for r in rows} == {(r["doc_id"], *r["print"]) for r in plain.collect()}
+
+
 def test_repeats_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     text = lambda n: "".join(rng.choice(list("abcdé "), n))
