@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import line_dedup, simhash, source_mixing, toxicity
 from meterlake.llm.bpe import Tokenizer
-from meterlake.llm.common import stored
+from meterlake.llm.common import free_name, stored
 from meterlake.llm.jobs import (
     LABEL_CATEGORIES, SIMHASH_WORDS, TOKENIZER_FILE, quality_weights)
 
@@ -24,9 +24,10 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     chain = toxicity.train_on(
         spark.read.parquet(f"{sf_dir}/documents.parquet"), labels, LABEL_CATEGORIES)
+    chances = free_name(docs)
     return (
-        toxicity.score(docs, chain, out_col="_toxicity")
-        .where(F.col("_toxicity.toxic") < toxicity.THRESHOLD).drop("_toxicity")
+        toxicity.score(docs, chain, out_col=chances)
+        .where(F.col(f"{chances}.toxic") < toxicity.THRESHOLD).drop(chances)
     )
 
 
@@ -49,10 +50,11 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     tokenizer = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    encoded = docs.select("*", tokenizer.round_trip(F.col("text")).alias("_trip"))
+    trip = free_name(docs)
+    encoded = docs.select("*", tokenizer.round_trip(F.col("text")).alias(trip))
     return encoded.select(
-        *docs.columns, F.col("_trip.ids").alias("token_ids"),
-        (F.col("_trip.decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+        *docs.columns, F.col(f"{trip}.ids").alias("token_ids"),
+        (F.col(f"{trip}.decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [
