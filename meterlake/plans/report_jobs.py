@@ -2,8 +2,8 @@
 
 Each job derives what it needs from the landed rows in one lazy plan and
 returns a small or per-trip table: histories of corrections, what each hourly
-load did, gaps between the landing area and the loaded trips, and revenue and
-flows by zone.
+load did, gaps between the landing area and the loaded trips, and revenue,
+flows and demand by zone.
 """
 
 from __future__ import annotations
