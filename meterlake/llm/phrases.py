@@ -8,6 +8,10 @@ further pass counts those that it opens up, until no pass finds a new one.
 
 The proposed phrases go to the tasks as a bit map of bounded size. Two phrases may
 share a bit; then a few more are counted, never fewer.
+
+Most phrases of the first pass are rare. As in the algorithm of Park, Chen and Yu,
+that pass first counts buckets of phrases by a short number, and then by their text
+only the phrases of full buckets.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,6 +44,8 @@ SAMPLE_COUNT = 4
 # it never takes more than 32 MB.
 PLACES = 16
 LEAST_BITS, MOST_BITS = 16, 28
+# Bytes of the map that are put together by one task.
+SEGMENT = 1 << 16
 
 # Phrases are counted in runs of texts of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 1 << 20
@@ -72,29 +79,62 @@ class Proposed:
     def with_phrases(self, phrases: DataFrame) -> tuple[Proposed, bool]:
         """This map with the phrases of ``phrases(lang, size, phrase)`` added, grown as
         needed, and whether it lacked any of them."""
-        total = self.phrases + phrases.count()
-        wanted = min(max(PLACES * total - 1, 1).bit_length(), MOST_BITS)
-        times = max(1, (1 << wanted) // (8 * len(self.bits)))
-        bits = np.packbits(np.repeat(np.unpackbits(self.bits), times)) if times > 1 else self.bits.copy()
-        shift = Proposed(bits).shift
 
-        def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 for (lang, _), group in frame.groupby(["lang", "size"]):
                     words = zip(*(phrase.split(" ") for phrase in group["phrase"]))
-                    at = reduce(_longer, [_hash_words(lang, w) for w in words]) >> shift
-                    yield pd.DataFrame({"at": (at >> np.uint64(3)).astype(np.int64),
-                                        "bits": 128 >> (at & np.uint64(7)).astype(np.int64)})
-
-        added = phrases.select("lang", "size", "phrase").mapInPandas(places, "at bigint, bits bigint")
-        # At most as many rows as the map has bytes.
-        found = added.groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
-        at, new = found["at"].to_numpy(np.int64), found["bits"].to_numpy(np.uint8)
-        lacking = bool((new & ~bits[at]).any())
-        bits[at] |= new
+                    hashes = reduce(_longer, [_hash_words(lang, w) for w in words])
+                    yield pd.DataFrame({"bucket": _bucket(hashes)})
+
+        return self.with_buckets(phrases.select("lang", "size", "phrase").mapInPandas(buckets, "bucket int"),
+                                 phrases.count())
+
+    def with_buckets(self, buckets: DataFrame, count: int) -> tuple[Proposed, bool]:
+        """This map with ``count`` phrases added, given by their ``buckets(bucket)``, and
+        whether it lacked any of them."""
+        total = self.phrases + count
+        wanted = min(max(PLACES * total - 1, 1).bit_length(), MOST_BITS)
+        bits = _grown(self.bits, max(1, (1 << wanted) // (8 * len(self.bits))))
+        size = min(SEGMENT, len(bits))
+
+        def segment(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+            part = np.zeros(size, np.uint8)
+            part[frame["at"].to_numpy() % size] = frame["bits"]
+            return pd.DataFrame({"segment": [key[0]], "bits": [part.tobytes()]})
+
+        place = F.shiftrightunsigned("bucket", 30 - len(bits).bit_length()).cast("bigint")
+        found = (
+            buckets.select(F.shiftright(place, 3).alias("at"), place.alias("place"))
+            .groupBy("at").agg(F.expr("bit_or(shiftright(128, cast(place & 7 as int)))").alias("bits"))
+            # The driver gets the map itself, in pieces, not a row for each of its bytes.
+            .groupBy(F.floor(F.col("at") / size).alias("segment"))
+            .applyInPandas(segment, "segment bigint, bits binary"))
+        lacking = False
+        for batch in found.toArrow().to_batches():
+            for at, part in zip(batch["segment"].to_pylist(), batch["bits"]):
+                new, old = np.frombuffer(part.as_buffer(), np.uint8), bits[at * size:(at + 1) * size]
+                lacking |= bool((new & ~old).any())
+                old |= new
         return Proposed(bits, total), lacking
 
 
+def _grown(bits: np.ndarray, times: int) -> np.ndarray:
+    """A copy of the map with each bit turned into ``times`` bits."""
+    if times == 1:
+        return bits.copy()
+    grown = np.empty(len(bits) * times, np.uint8)
+    step = max(1, SEGMENT // times)
+    for at in range(0, len(bits), step):
+        grown[at * times:(at + step) * times] = np.packbits(np.repeat(np.unpackbits(bits[at:at + step]), times))
+    return grown
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    """The first half of each hash."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _hash_words(lang: str, words: list[str]) -> np.ndarray:
     seed = xxh64_intdigest(lang)
     return np.array([xxh64_intdigest(w, seed) for w in words], np.uint64)
@@ -133,24 +173,35 @@ def _rows(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([keys.cast(pa.string()), pa.array(counts, pa.int64())], ["key", "count"])
 
 
-def count_phrases(lang: str, texts: pa.Array, now: Proposed, before: Proposed | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that ``now`` allows and ``before`` did not.
+def count_phrases(lang: str, texts: pa.Array, now: Proposed, before: Proposed | None,
+                  often: Proposed | None = None, named: bool = True) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that ``now`` allows and ``before`` did not, as far as ``often``
+    holds them, by their text or, if not ``named``, by their bucket.
 
     A phrase is allowed if all shorter ones inside it are proposed. Without
-    ``before``, single words are counted too, and all words as a phrase of none.
+    ``before``, single words are counted too, and, by text, all words as a phrase of none.
     """
     coded, piece = split_words(texts)
     words, code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     if not len(code):
         return
-    if before is None:
-        yield _rows(lang, pa.array([""]), np.array([len(code)]))
-        yield _rows(lang, words, np.bincount(code, minlength=len(words)))
+
+    def rows(parts: list[np.ndarray], hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        if not named:
+            return pa.RecordBatch.from_arrays([pa.array(_bucket(hashes)), pa.array(counts, pa.int64())], ["key", "count"])
+        kept = np.flatnonzero(often.holds(hashes)) if often else np.arange(len(hashes))
+        texts = [words.take(pa.array(part[kept])) for part in parts]
+        return _rows(lang, pc.binary_join_element_wise(*texts, pa.scalar(" ", pa.large_string())), counts[kept])
+
     word_hashes = _hash_words(lang, words.to_pylist())
-    # The phrases of the current size: their texts and hashes; then for each of their
+    if before is None:
+        if named:
+            yield _rows(lang, pa.array([""]), np.array([len(code)]))
+        yield rows([np.arange(len(words))], word_hashes, np.bincount(code, minlength=len(words)))
+    # The phrases of the current size: their words and hashes; then for each of their
     # places: the word it begins with, which phrase it is, whether longer ones may hold it
     # now, and whether they might before.
-    names, hashes = words, word_hashes
+    parts, hashes = [np.arange(len(words))], word_hashes
     at, phrase = np.arange(len(code)), code
     open_now = now.holds(hashes)[phrase]
     open_before = before.holds(hashes)[phrase] if before else np.zeros(len(code), bool)
@@ -162,12 +213,11 @@ def count_phrases(lang: str, texts: pa.Array, now: Proposed, before: Proposed |
         pairs, phrase, counts = np.unique(
             phrase[i] * len(words) + code[at + size - 1], return_inverse=True, return_counts=True)
         shorter, last = pairs // len(words), pairs % len(words)
-        names = pc.binary_join_element_wise(
-            names.take(pa.array(shorter)), words.take(pa.array(last)), pa.scalar(" ", pa.large_string()))
+        parts = [*(part[shorter] for part in parts), last]
         hashes = _longer(hashes[shorter], word_hashes[last])
         new = np.zeros(len(pairs), bool)
         new[phrase[~counted_before]] = True
-        yield _rows(lang, names.filter(pa.array(new)), counts[new])
+        yield rows([part[new] for part in parts], hashes[new], counts[new])
         open_now = now.holds(hashes)[phrase]
         open_before = counted_before & before.holds(hashes)[phrase] if before else counted_before
 
@@ -183,19 +233,30 @@ def _runs(texts: pa.Array) -> Iterator[pa.Array]:
 def _frequent(docs: DataFrame, min_count: int, now: Proposed, before: Proposed | None) -> DataFrame:
     """(lang, size, phrase, count) of what ``count_phrases`` finds often enough in all
     documents, written to the shared folder."""
-    maps = docs.sparkSession.sparkContext.broadcast((now, before))
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique().to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for run in _runs(texts):
-                    yield from count_phrases(lang, run, *maps.value)
+    def counted(key_type: str, *how) -> tuple[DataFrame, Broadcast]:
+        maps = docs.sparkSession.sparkContext.broadcast((now, before, *how))
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for lang in batch["lang"].unique().to_pylist():
+                    texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                    for run in _runs(texts):
+                        yield from count_phrases(lang, run, *maps.value)
 
-    total = docs.mapInArrow(each, "key string, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-    often = total.where((F.col("count") >= min_count) | F.endswith("key", F.lit("\n")))
+        rows = docs.mapInArrow(each, f"key {key_type}, count bigint")
+        return rows.groupBy("key").agg(F.sum("count").alias("count")), maps
+
+    often = None
+    if before is None:
+        total, maps = counted("int", None, False)
+        full = stored(total.where(F.col("count") >= min_count).select(F.col("key").alias("bucket")), "buckets")
+        maps.destroy()
+        often, _ = Proposed().with_buckets(full, full.count())
+    total, maps = counted("string", often)
+    often_enough = total.where((F.col("count") >= min_count) | F.endswith("key", F.lit("\n")))
     phrase = F.substring_index("key", "\n", -1)
-    found = stored(often.select(
+    found = stored(often_enough.select(
         F.left("key", F.char_length("key") - F.char_length(phrase) - 1).alias("lang"),
         F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("size"),
         phrase.alias("phrase"), "count"), "phrases")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from meterlake.llm import jobs, phrases
 
@@ -92,6 +93,27 @@ def test_a_map_grows_and_holds_what_it_held(spark, monkeypatch):
     assert not large.with_phrases(rows(0, 400))[1]
 
 
+def test_the_driver_gets_the_map_in_few_pieces(spark, monkeypatch):
+    """Not a row for each byte of the map that has a phrase."""
+    rows = []
+    to_arrow, to_pandas = DataFrame.toArrow, DataFrame.toPandas
+    monkeypatch.setattr(DataFrame, "toArrow", lambda df: rows.append(len(t := to_arrow(df))) or t)
+    monkeypatch.setattr(DataFrame, "toPandas", lambda df: rows.append(len(t := to_pandas(df))) or t)
+    many = spark.range(50_000).selectExpr("'en' AS lang", "1 AS size", "concat('w', id) AS phrase")
+    full, lacking = phrases.Proposed().with_phrases(many)
+    assert lacking and rows == [len(full.bits) // phrases.SEGMENT]
+    assert full.holds(phrases._hash_words("en", [f"w{i}" for i in range(50_000)])).all()
+
+
+def test_rare_phrases_are_not_counted_by_text():
+    texts = pa.array(["a b a b c d"])
+    often = phrases.Proposed(np.zeros(1 << 13, np.uint8))
+    everything = phrases.Proposed(np.full(1 << 13, 255, np.uint8))
+    keys = lambda often: [k for b in phrases.count_phrases("en", texts, everything, None, often) for k in b["key"].to_pylist()]
+    assert keys(often) == ["en\n"]
+    assert len(keys(everything)) == 1 + 4 + 4 + 4 + 3
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     big = 9 * 10 ** 17
     found = spark.createDataFrame(
