@@ -219,3 +219,15 @@ def test_stream_retries_a_failed_batch_and_equals_a_batch_load(spark):
         a, b = streamed.read(layer, table), loaded.read(layer, table)
         assert a.count() == b.count() > 0
         assert a.exceptAll(b).count() == 0, table
+
+
+def test_a_batch_may_be_bounded_by_the_size_of_its_files(spark):
+    root, batches = landing_folder(), []
+    for size in (1 << 30, 1):
+        wh = Warehouse(spark, run_dir(spark, "warehouse"))
+        wh.create_layer_tables()
+        query = stream_bronze(HourlyLoader(wh), root, f"{wh.root}/_stream_checkpoint", max_bytes_per_trigger=size)
+        query.awaitTermination()
+        batches.append(query.lastProgress["batchId"])
+        assert wh.read("bronze", "green_tripdata").count() == 3
+    assert batches[0] == 0 < batches[1]
