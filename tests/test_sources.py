@@ -231,3 +231,18 @@ def test_a_batch_may_be_bounded_by_the_size_of_its_files(spark):
         batches.append(query.lastProgress["batchId"])
         assert wh.read("bronze", "green_tripdata").count() == 3
     assert batches[0] == 0 < batches[1]
+
+
+def test_trips_of_new_dates_are_not_merged(spark):
+    wh = Warehouse(spark, run_dir(spark, "new-dates"))
+    wh.create_layer_tables()
+    columns = wh.read("silver", "green_tripdata").schema
+    values = {"trip_id": "a", "ingestion_date": dt.date(2025, 1, 1)}
+    src = spark.createDataFrame([tuple(values.get(c) for c in columns.fieldNames())], columns)
+
+    def merge(scope, src):
+        raise AssertionError("nothing is stored under these dates")
+
+    _, dates, inserted = wh.upsert_partitions("silver", "green_tripdata", merge, src, ["trip_id"], [])
+    assert dates == [dt.date(2025, 1, 1)] and inserted == 1
+    assert wh.read("silver", "green_tripdata").collect() == src.collect()
