@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterlake.plans.warehouse import HourlyLoader
-from meterlake.session import run_dir
+from meterlake.session import BYTES_PER_PARTITION, FIRST_PARTITIONS, run_dir, use_partitions_for
 from meterlake.sources import landing
 from meterlake.sources.tables import Warehouse
 from meterlake.sources.zones import read_zone_csv
@@ -246,3 +246,14 @@ def test_trips_of_new_dates_are_not_merged(spark):
     _, dates, inserted = wh.upsert_partitions("silver", "green_tripdata", merge, src, ["trip_id"], [])
     assert dates == [dt.date(2025, 1, 1)] and inserted == 1
     assert wh.read("silver", "green_tripdata").collect() == src.collect()
+
+
+def test_shuffles_begin_with_more_partitions_for_more_input(spark):
+    before = spark.conf.get(FIRST_PARTITIONS, None)
+    try:
+        spark.conf.set(FIRST_PARTITIONS, "8")
+        for size, expected in ((BYTES_PER_PARTITION, "8"), (100 * BYTES_PER_PARTITION, "100"), (0, "100")):
+            use_partitions_for(spark, size)
+            assert spark.conf.get(FIRST_PARTITIONS) == expected
+    finally:
+        spark.conf.unset(FIRST_PARTITIONS) if before is None else spark.conf.set(FIRST_PARTITIONS, before)
