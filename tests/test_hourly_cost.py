@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from meterlake import schemas as S
 from meterlake.operators.audit import content_digest
+from meterlake.operators.relational import split_repeated
 from meterlake.plans import layers, load_jobs, report_jobs
 from meterlake.plans.warehouse import HourlyLoader
 from meterlake.session import run_dir
@@ -109,6 +110,36 @@ def test_one_hour_is_refreshed_and_reported(spark, tmp_path):
     assert tuple(row)[1:] == (3, 2, 1, 1, 1, 1, 1)
 
 
+def test_first_load_copies_no_trips_and_keeps_the_latest(spark):
+    """Trips of an empty warehouse are stored at once, those delivered again included."""
+    raw = None
+    for batch in hours(spark).values():
+        raw = batch if raw is None else raw.unionByName(batch)
+    staged = []
+
+    class Noted(Warehouse):
+        def stage(self, df, partition_by=None):
+            staged.append(set(df.columns))
+            return super().stage(df, partition_by)
+
+    wh = Noted(spark, run_dir(spark, "first-load"))
+    wh.create_layer_tables()
+    HourlyLoader(wh).refresh(raw, zones=zones(spark, ZONES), zones_at=dt.datetime(2025, 3, 3, tzinfo=UTC))
+    assert not [c for c in staged if c & {"trip_id", "trip_key"}]
+    stored = wh.read("silver", "green_tripdata")
+    expected = layers.silver_trips(layers.bronze_trips(raw)).select(*stored.columns)
+    assert stored.count() == 4 and not stored.exceptAll(expected).count()
+    assert wh.read("gold", "fact_trips").count() == 4
+
+
+def test_split_finds_every_repeated_key(spark):
+    keys = spark.range(3000).selectExpr("CAST(id AS STRING) AS k", "explode(sequence(0, if(id % 7 = 0, 1, 0))) AS n")
+    once, again = split_repeated(keys, "k", 3000)
+    repeated = {str(i) for i in range(0, 3000, 7)}
+    assert repeated <= {r.k for r in again.collect()} and not repeated & {r.k for r in once.collect()}
+    assert once.count() > 2000 and once.unionAll(again).exceptAll(keys).count() == 0 == keys.exceptAll(once.unionAll(again)).count()
+
+
 def test_digests_tell_any_change_but_no_order(spark):
     rows = [(1, None, 0.1), (2, "a", None), (2, "a", None)]
     digest = lambda rows: tuple(content_digest(spark.createDataFrame(rows, "a int, b string, c double")).first())
