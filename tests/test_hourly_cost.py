@@ -132,6 +132,38 @@ def test_first_load_copies_no_trips_and_keeps_the_latest(spark):
     assert wh.read("gold", "fact_trips").count() == 4
 
 
+def test_first_load_moves_only_dates_of_several_files(spark):
+    """Trips of a date that lies in one bronze file are stored from where they are read."""
+    day, other = dt.datetime(2025, 3, 1, 10, tzinfo=UTC), dt.datetime(2025, 3, 2, 10, tzinfo=UTC)
+    first = landed(spark, [trip("2025-03-01", i % 50, PULocationID=1 + i % 9) for i in range(90)], day).coalesce(1)
+    again = landed(spark, [trip("2025-03-01", 3, PULocationID=4, total_amount=7.0), trip("2025-03-02", 1)], other)
+    plans = []
+
+    class Noted(Warehouse):
+        def append(self, layer, table, df, by_date=False):
+            if (layer, table) == ("silver", "green_tripdata"):
+                plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            super().append(layer, table, df, by_date)
+
+    for batches, moved in (([first, again.coalesce(1)], False), ([first, first, again.coalesce(1)], True)):
+        wh = Noted(spark, run_dir(spark, "in-place"))
+        wh.create_layer_tables()
+        loader = HourlyLoader(wh)
+        for n, batch in enumerate(batches):
+            files = F.concat(S.SOURCE_FILE, F.lit(f"-{n}"))
+            loader.refresh(batch.withColumn(S.SOURCE_FILE, files), through="bronze")
+        loader._stamps = (day, other)
+        found = loader.load_first_silver_trips()
+        assert ("RepartitionByExpression" in plans.pop()) == moved
+        expected = layers.silver_trips(wh.read("bronze", "green_tripdata")).select(*found.columns)
+        assert found.count() == expected.count() > 50
+        assert not found.exceptAll(expected).count()
+        stored = wh.read("silver", "green_tripdata", with_storage_columns=True).filter("ingestion_date = '2025-03-01'")
+        places = [tuple(r) for r in stored.select("_metadata.file_name", "pickup_location_id").collect()]
+        if not moved:
+            assert len({name for name, _ in places}) == 1 and places == sorted(places)
+
+
 def test_split_finds_every_repeated_key(spark):
     keys = spark.range(3000).selectExpr("CAST(id AS STRING) AS k", "explode(sequence(0, if(id % 7 = 0, 1, 0))) AS n")
     once, again = split_repeated(keys, "k", 3000)
