@@ -275,7 +275,8 @@ def metrics_measure_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime
     raw = inputs.landed(spark, data_dir)
     before = layers.Star(raw.filter(F.col(S.ARRIVAL_HOUR) < F.lit(cut)), inputs.zones(spark, data_dir))
     full = layers.Star(raw, inputs.zones(spark, data_dir))
-    batch = layers.silver_trips(layers.bronze_trips(raw.filter(F.col(S.ARRIVAL_HOUR) >= F.lit(cut))))
+    # A trip's versions share its pickup time, so the latest one need not be found here.
+    batch = layers.silver_candidates(layers.bronze_trips(raw.filter(F.col(S.ARRIVAL_HOUR) >= F.lit(cut))))
     touched = batch.select(F.to_date("pickup_datetime").alias("pickup_date")).distinct()
     fact = full.fact.withColumn("pickup_date", date_of_key("pickup_date_key")).join(
         touched, ["pickup_date"], "left_semi")

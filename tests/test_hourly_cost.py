@@ -10,7 +10,7 @@ from compare import rows_of
 from meterlake import schemas as S
 from meterlake.operators.audit import content_digest
 from meterlake.operators.relational import split_repeated
-from meterlake.plans import layers, load_jobs, report_jobs
+from meterlake.plans import layers, load_jobs, report_jobs, star_jobs
 from meterlake.plans.warehouse import HourlyLoader
 from meterlake.session import run_dir
 from meterlake.sources.tables import Warehouse
@@ -184,3 +184,9 @@ def test_replay_changes_no_table(spark, small_dir):
     listing = spark.read.parquet(f"{small_dir}/landing_objects.parquet")
     hour = load_jobs.hours_with_files(listing, hour, hour + dt.timedelta(days=30))[0]
     assert load_jobs.arrival_hour_replay(spark, small_dir, hour).count() > 0
+
+
+def test_touched_dates_need_no_latest_versions(spark, small_dir):
+    """Only the daily rows before and after a batch look for each trip's latest version."""
+    plan = star_jobs.metrics_measure_upsert(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bWindow \[row_number\(\) windowspecdefinition\(trip_id", plan)) == 2
