@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterlake.plans.warehouse import HourlyLoader
-from meterlake.session import BYTES_PER_PARTITION, FIRST_PARTITIONS, run_dir, use_partitions_for
+from meterlake.session import (
+    BYTES_PER_PARTITION, FIRST_PARTITIONS, run_dir, use_partitions_for, use_warehouse_settings)
 from meterlake.sources import landing
 from meterlake.sources.tables import Warehouse
 from meterlake.sources.zones import read_zone_csv
@@ -257,3 +258,14 @@ def test_shuffles_begin_with_more_partitions_for_more_input(spark):
             assert spark.conf.get(FIRST_PARTITIONS) == expected
     finally:
         spark.conf.unset(FIRST_PARTITIONS) if before is None else spark.conf.set(FIRST_PARTITIONS, before)
+
+
+def test_a_task_reads_many_small_files(spark, tmp_path):
+    use_warehouse_settings(spark)
+    spark.range(40).repartition(40, "id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/small")
+    spark.conf.set("spark.sql.files.minPartitionNum", "2")
+    try:
+        files = spark.read.parquet(f"{tmp_path}/small")
+        assert len(files.inputFiles()) >= 40 and files.rdd.getNumPartitions() <= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
