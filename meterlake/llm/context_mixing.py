@@ -11,9 +11,10 @@ Each group of training texts (say, each language) has word counts and so a
 prediction of its own. For each word of a text they are weighted by how well
 they predicted the words just before; the text's own words so far add a share.
 
-Counts come from every training text, through Spark. Only the weights and
-corrections are learned on a bounded sample of words, one small step after
-another, each word with its own counts taken out.
+Counts, weights and corrections come from every word of every training text,
+through Spark. Weights are learned in each stretch of the alphabet by itself,
+each word with its own counts taken out, and then combined by how sure each
+stretch is of them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,9 @@ SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 # Counts travel in short runs of slots, so that no batch of rows grows large.
 RUN = 1024
-# About this many training words teach the weights.
-SAMPLE_WORDS = 40_000
+# How many bits speak for a weight or a correction as it stands before learning.
+PRIOR_BITS = 100
+NEWTON_STEPS = 4
 # The predictions of at most so many of the most frequent words go to every task; all others are joined.
 FREQUENT_WORDS = 150_000
 SYMBOLS_AT_ONCE = 1 << 15
@@ -183,6 +184,46 @@ class WordTree:
         return np.column_stack([depth, self.counts(np.full(len(depth), word), depth)])
 
 
+def _branches(words: list[bytes], tree: WordTree) -> Iterator[tuple[np.ndarray, ...]]:
+    """``_spelled`` without the bits that a word shares with the one before, and by group how
+    many training words begin alike up to and with the bit, and up to the bit."""
+    for owner, slots, nodes, bits, depths in _spelled(words, tree.shared):
+        n = len(bits) // 8
+        # The bits of a byte stand one after another: where one ends, the next begins.
+        before = tree.counts(np.append(owner, owner[-n:]), np.append(depths, depths[-n:] + 1))
+        new = np.flatnonzero(depths >= tree.shared[owner])
+        yield owner[new], slots[new], nodes[new], bits[new], depths[new], before[n:][new], before[:-n][new]
+
+
+@dataclass
+class Lessons:
+    """What words teach, in sums: by gate, how sure the weights are and their change times
+    that; by node and level, how many bits there were and how many ones."""
+
+    certainty: np.ndarray
+    change: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def none(cls) -> Lessons:
+        gates, inputs = _SIZES * 2 * (CONTEXTS + 1), CONTEXTS + 1
+        return cls(np.zeros((gates, inputs, inputs)), np.zeros((gates, inputs)), np.zeros((2, 256, _LEVELS)))
+
+    def add(self, other: Lessons) -> None:
+        self.certainty += other.certainty
+        self.change += other.change
+        self.bits += other.bits
+
+    def to_bytes(self) -> bytes:
+        return b"".join(x.tobytes() for x in (self.certainty, self.change, self.bits))
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Lessons:
+        shapes = [x.shape for x in vars(cls.none()).values()]
+        parts = np.split(np.frombuffer(data), np.cumsum([np.prod(s) for s in shapes])[:-1])
+        return cls(*[part.reshape(shape) for part, shape in zip(parts, shapes)])
+
+
 @dataclass
 class Speller:
     """Bit predictors, their weights by gate, and the last corrections."""
@@ -199,51 +240,84 @@ class Speller:
         return cls(np.zeros((CONTEXTS, SLOTS), np.float32), weights.astype(np.float32),
                    np.tile(_squash(np.linspace(-8, 8, _LEVELS)), (256, 1)).astype(np.float32))
 
+    def _combined(self, inputs: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(mixed probability, correction level)"""
+        dot = np.clip(np.einsum("ij,ij->i", inputs, self.weights[gate]), -8, 8)
+        return _squash(dot), np.rint((dot + 8) * ((_LEVELS - 1) / 16)).astype(np.int64)
+
     def mix(self, inputs: np.ndarray, nodes: np.ndarray, zeros: np.ndarray,
             ones: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(probability of a one, mixed probability, gate, correction level, all inputs)
+        """(probability of a one, gate, all inputs)
 
         ``zeros`` and ``ones`` count the words that go on with either bit.
         """
         size = np.minimum(np.frexp(zeros + ones)[1], _SIZES - 1)
         gate = (size * 2 + ((zeros > 0) & (ones > 0))) * (CONTEXTS + 1) + np.count_nonzero(inputs, axis=1)
         inputs = np.concatenate([inputs, _stretch(zeros, ones)[:, None]], axis=1)
-        dot = np.clip(np.einsum("ij,ij->i", inputs, self.weights[gate]), -8, 8)
-        mixed = _squash(dot)
-        level = np.rint((dot + 8) * ((_LEVELS - 1) / 16)).astype(np.int64)
-        return (mixed + self.corrections[nodes, level]) / 2, mixed, gate, level, inputs
+        mixed, level = self._combined(inputs, gate)
+        return (mixed + self.corrections[nodes, level]) / 2, gate, inputs
 
-    def learn(self, words: list[bytes], paths: list[np.ndarray], alone: np.ndarray, counts: np.ndarray,
-              step: int = 2048) -> None:
-        """Go through the words once and adjust weights and corrections after every few bits.
+    def learn(self, words: list[bytes], seen: np.ndarray, tree: WordTree, counts: np.ndarray) -> Lessons:
+        """Adjust the weights to all training words of the tree, each as often as texts hold it.
 
-        ``paths`` holds each word's ``WordTree`` counts in the group it was drawn
-        from; ``alone`` tells which words training texts hold only once.
+        Words that begin with the same bits are one case with their number as its
+        weight. After every some thousand symbols the weights take a few Newton steps.
+        Bits that may go on differently in other stretches say nothing about weights
+        by themselves; they are only summed up.
         """
-        columns = np.arange(CONTEXTS)
-        flat = np.concatenate([np.empty(0, np.float32), *paths])
-        begin = np.cumsum([0, *map(len, paths)])
-        for turn, (owner, slots, nodes, bits, depths) in enumerate(_spelled(words)):
-            order = np.random.default_rng(turn).permutation(len(bits))
-            for at in range(0, len(order), step):
-                now = order[at: at + step]
-                seen = counts[columns, slots[now]].astype(np.float32)
-                bit, place = bits[now], begin[owner[now]] + depths[now]
-                # A word must be predicted from the others.
-                own = alone[owner[now]][:, None]
-                one = bit[:, None]
-                inputs = _stretch(np.maximum(seen[..., 0] - (1 - one) * own, 0),
-                                  np.maximum(seen[..., 1] - one * own, 0))
-                same, other = flat[place + 1] - 1, flat[place] - flat[place + 1]
-                _, mixed, gate, level, inputs = self.mix(
-                    inputs, nodes[now], np.where(bit, other, same), np.where(bit, same, other))
-                size = np.maximum(np.bincount(gate, minlength=len(self.weights)), 1)
-                change = np.zeros_like(self.weights)
-                np.add.at(change, gate, (bit - mixed)[:, None] * inputs)
-                self.weights += 0.05 * change / np.sqrt(size)[:, None].astype(np.float32) / 4
-                miss = bit - self.corrections[nodes[now], level]
-                np.add.at(self.corrections, (nodes[now], level), 0.01 * miss)
-                np.clip(self.corrections, 1e-4, 1 - 1e-4, out=self.corrections)
+        start, columns, got, outer = self.weights.astype(float), np.arange(CONTEXTS), Lessons.none(), Lessons.none()
+        weights, prior = start.copy(), PRIOR_BITS / 4 * np.eye(CONTEXTS + 1)
+        # Without a word that texts hold only once, its spelling is not counted either.
+        once = seen * (seen.sum(axis=1) == 1)[:, None]
+        sums = np.pad(np.cumsum(np.hstack([seen - once, once]), axis=0), ((1, 0), (0, 0)))
+        for owner, slots, nodes, bits, depths, same, before in _branches(words, tree):
+            first, end = tree.alike(owner, depths + 1)
+            times = sums[end] - sums[first]
+            first, end = tree.alike(owner, depths)
+            at_edge = (first == 0) | (end == len(words))
+            at, group = np.nonzero(times)
+            times, own = times[at, group].astype(float), (group >= GROUPS)[:, None]
+            group, bit = group % GROUPS, bits[at]
+            found, one = counts[columns, slots[at]].astype(np.float32), bit[:, None]
+            inputs = _stretch(np.maximum(found[..., 0] - (1 - one) * own, 0),
+                              np.maximum(found[..., 1] - one * own, 0))
+            # A word must be predicted from the others.
+            other = (before[at, group] - same[at, group]).astype(np.float32)
+            same = same[at, group].astype(np.float32) - 1
+            gate, inputs = self.mix(
+                inputs, nodes[at], np.where(bit, other, same), np.where(bit, same, other))[1:]
+            kind = gate * 2 + at_edge[at]
+            order = np.argsort(kind, kind="stable")
+            cuts = np.flatnonzero(np.diff(kind[order], prepend=-1))
+            for some in np.split(order, cuts[1:]) if len(order) else []:
+                g, x = gate[some[0]], inputs[some].astype(float)
+                if at_edge[at[some[0]]]:
+                    p = _squash(x @ start[g])
+                    outer.certainty[g] += (x * (times[some] * p * (1 - p))[:, None]).T @ x
+                    outer.change[g] += x.T @ (times[some] * (bit[some] - p))
+                    continue
+                known, before_now = got.certainty[g] + prior, weights[g].copy()
+                for _ in range(NEWTON_STEPS):
+                    p = _squash(x @ weights[g])
+                    more = (x * (times[some] * p * (1 - p))[:, None]).T @ x
+                    pull = x.T @ (times[some] * (bit[some] - p)) - known @ (weights[g] - before_now)
+                    weights[g] += np.clip(np.linalg.solve(known + more, pull), -0.5, 0.5)
+                got.certainty[g] += more
+            self.weights = weights.astype(np.float32)
+            cell = nodes[at] * _LEVELS + self._combined(inputs, gate)[1]
+            for k, x in enumerate((times, times * bit)):
+                got.bits[k] += np.bincount(cell, x, 256 * _LEVELS).reshape(256, _LEVELS)
+        got.change += np.einsum("gij,gj->gi", got.certainty + prior, weights - start)
+        got.add(outer)
+        return got
+
+    def apply(self, lessons: Lessons) -> None:
+        """Take over what all stretches have learned from the present weights."""
+        certainty = lessons.certainty + PRIOR_BITS / 4 * np.eye(CONTEXTS + 1)
+        self.weights = (self.weights + np.linalg.solve(certainty, lessons.change[..., None])[..., 0]).astype(np.float32)
+        seen, ones = lessons.bits
+        corrections = (ones + PRIOR_BITS * self.corrections) / (seen + PRIOR_BITS)
+        self.corrections = np.clip(corrections, 1e-4, 1 - 1e-4).astype(np.float32)
 
     def log10(self, words: list[bytes], tree: WordTree) -> np.ndarray:
         """The log10 probability of each word of the tree, its end included, by group.
@@ -257,14 +331,8 @@ class Speller:
         until = np.append(skip[1:], 0)
         start = np.append(0, np.cumsum(np.maximum(until - skip, 0)))
         stems = np.zeros((start[-1] + 1, GROUPS))
-        for owner, slots, nodes, bits, depths in _spelled(words, skip):
-            n = len(bits) // 8
-            # The bits of a byte stand one after another: where one ends, the next begins.
-            before = tree.counts(np.append(owner, owner[-n:]), np.append(depths, depths[-n:] + 1))
-            new = np.flatnonzero(depths >= skip[owner])
-            same, before = before[n:][new], before[:-n][new]
-            owner, nodes, bits, depths = owner[new], nodes[new], bits[new], depths[new]
-            inputs = self.odds[columns, slots[new]]
+        for owner, slots, nodes, bits, depths, same, before in _branches(words, tree):
+            inputs = self.odds[columns, slots]
             none = np.zeros(len(bits), np.float32)
             one = self.mix(inputs, nodes, none, none)[0]
             plain = np.log10(np.where(bits == 1, one, 1 - one))
@@ -466,33 +534,33 @@ def _trees(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], np.ndarray, Wor
         yield words, counts, WordTree(words, counts, left, right)
 
 
-def train_speller(stretches: DataFrame, n_tokens: int) -> Speller:
+def train_speller(stretches: DataFrame) -> Speller:
     """A model of the training words: for spelling each different word counts once,
-    weights are learned on words as often as texts hold them."""
+    weights are learned on all words as often as texts hold them."""
+    context = stretches.sparkSession.sparkContext
     counts = _spelling_counts(stretches)
-    speller = Speller.untrained()
+    shared = context.broadcast(counts)
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens, seen, tree in _trees(batch):
-                # A word's luck is its own, however the words are cut into stretches.
-                luck = np.array([crc32(w) for w in tokens], np.uint64)[:, None] * np.arange(
-                    2654435761, 2654435761 + 2 * GROUPS, 2, dtype=np.uint64) % 2**32 / 2**32
-                times = np.floor(seen * (SAMPLE_WORDS / max(n_tokens, 1)) + luck * (seen > 0)).astype(np.int64)
-                at, group = np.nonzero(times)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([tokens[i] for i in at], pa.binary()), pa.array(times[at, group]),
-                    pa.array(seen[at].sum(axis=1) == 1),
-                    pa.array([tree.path(i, len(tokens[i]))[:, g].astype(np.float32).tobytes()
-                              for i, g in zip(at, group)], pa.binary())], ["token", "times", "alone", "path"])
-
-    sample = sorted(stretches.mapInArrow(
-        draw, "token binary, times bigint, alone boolean, path binary").collect(),
-        key=lambda r: (bytes(r["token"]), bytes(r["path"])))
-    drawn = np.random.default_rng(1).permutation(np.repeat(np.arange(len(sample)), [r["times"] for r in sample]))
-    speller.learn([bytes(sample[i]["token"]) for i in drawn],
-                  [np.frombuffer(sample[i]["path"], np.float32) for i in drawn],
-                  np.array([sample[i]["alone"] for i in drawn], bool), counts)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summed(Speller.untrained().learn(words, seen, tree, shared.value)
+                      for batch in batches for words, seen, tree in _trees(batch))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summed(Lessons.from_bytes(x.as_py()) for batch in batches for x in batch["lessons"])
+
+    def summed(lessons: Iterator[Lessons]) -> Iterator[pa.RecordBatch]:
+        total = Lessons.none()
+        for some in lessons:
+            total.add(some)
+        yield pa.RecordBatch.from_arrays([pa.array([total.to_bytes()], pa.binary())], ["lessons"])
+
+    parts = stretches.mapInArrow(learn, "lessons binary").repartition(context.defaultParallelism)
+    total = Lessons.none()
+    for row in parts.mapInArrow(add, "lessons binary").toLocalIterator():
+        total.add(Lessons.from_bytes(row["lessons"]))
+    shared.destroy()
+    speller = Speller.untrained()
+    speller.apply(total)
     for context in range(CONTEXTS):
         speller.odds[context] = _stretch(
             counts[context, :, 0].astype(np.float32), counts[context, :, 1].astype(np.float32))
@@ -589,7 +657,7 @@ def score_texts(docs: DataFrame, held_out: Column, group: Column | None = None,
     # Dealt evenly, as a stored table's short rows are read by few tasks.
     parts = max(spark.sparkContext.defaultParallelism, kinds // CHUNK_WORDS + 1)
     stretches = _with_outside(_alphabetic(vocabulary.where(is_word), parts)).repartition(parts)
-    speller = spark.sparkContext.broadcast(train_speller(stretches, total - ends))
+    speller = spark.sparkContext.broadcast(train_speller(stretches))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

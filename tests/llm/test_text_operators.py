@@ -165,6 +165,18 @@ def test_spelling_counts_for_frequent_words_too(spark):
     assert out[200] != pytest.approx(out[201], abs=1e-4)
 
 
+def test_every_training_word_teaches_the_weights(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [" ".join("".join(rng.choice(["th", "ing", "er", "a"], 3)) for _ in range(1000)) for _ in range(60)]
+    lessons, apply = [], context_mixing.Speller.apply
+    monkeypatch.setattr(context_mixing.Speller, "apply", lambda self, x: (lessons.append(x), apply(self, x)))
+    context_mixing.score_texts(table(spark, texts), F.col("doc_id") >= 50)
+    seen, ones = lessons[0].bits
+    # Each word's bits, those of the blank behind it included.
+    assert seen.sum() == sum(8 * len(w) + 8 for t in texts[:50] for w in t.split())
+    assert ones.sum() == sum(int.from_bytes((w + " ").encode()).bit_count() for t in texts[:50] for w in t.split())
+
+
 def test_listed_and_joined_words_score_alike(spark, monkeypatch):
     rows = [(i, "the cat and the dog " * 3, "en") for i in range(30)]
     rows += [(i, "der hund und die katze " * 2, "de") for i in range(30, 40)]
